@@ -12,11 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reqlens.config import DEFAULT_AS_OF
+from reqlens.operators import alerting as A
 from reqlens.operators import diagnostics as D
 from reqlens.operators import feeds as F_
+from reqlens.operators import percentiles as P
+from reqlens.operators import quality as Q
 from reqlens.operators import reports as R
+from reqlens.operators import validation as V
 from reqlens.operators.clean import clean_logs
-from reqlens.sources.tables import read_table
+from reqlens.sources.tables import STORE_SCHEMAS, read_table
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,3 +181,62 @@ def etl_run_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def etl_freshness_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return D.etl_freshness(read_table(spark, tables_dir, "etl_metrics"), as_of)
+
+
+# Percentiles.
+
+def latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.latency_percentiles(_logs(spark, tables_dir))
+
+
+def endpoint_latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.endpoint_latency_percentiles(_logs(spark, tables_dir))
+
+
+def approx_endpoint_latency_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_endpoint_latency_percentiles(_logs(spark, tables_dir))
+
+
+# Health check and alerts, without writing anything.
+
+def health_window_metrics_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return A.health_window_metrics(_logs(spark, tables_dir), as_of)
+
+
+def alert_candidates_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return A.alert_candidates(_logs(spark, tables_dir), read_table(spark, tables_dir, "alerts"), as_of)
+
+
+def configured_alert_rules_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return A.configured_alert_rules(_logs(spark, tables_dir), read_table(spark, tables_dir, "alert_threshold_config"), as_of)
+
+
+def alert_history_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.alert_history_replay(spark, _logs(spark, tables_dir))
+
+
+# Data quality.
+
+def check_constraints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_constraints({name: read_table(spark, tables_dir, name) for name in STORE_SCHEMAS})
+
+
+def etl_run_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.etl_run_reconciliation(
+        read_table(spark, tables_dir, "etl_metrics"), _logs(spark, tables_dir),
+        read_table(spark, tables_dir, "system_logs_archive"), read_table(spark, tables_dir, "rejected_logs"),
+    )
+
+
+# Validation of raw CSV records, before any load.
+
+def validate_log_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.validate_log_lines(read_table(spark, tables_dir, "log_lines"))
+
+
+def typed_accepted_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.typed_accepted_logs(read_table(spark, tables_dir, "log_lines"))
+
+
+def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.quarantine_rejects(read_table(spark, tables_dir, "log_lines"))

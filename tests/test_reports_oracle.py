@@ -9,7 +9,7 @@ from reqlens.plans import reports as jobs
 from tests.conftest import data_dir
 from tests.helpers import as_multiset, duck_rows, spark_rows
 
-TABLES = ["system_logs", "rejected_logs", "etl_metrics"]
+TABLES = ["system_logs", "rejected_logs", "etl_metrics", "system_logs_archive", "alerts", "alert_threshold_config"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
