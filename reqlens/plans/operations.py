@@ -29,17 +29,11 @@ RETENTION = dt.timedelta(days=90)
 
 
 def _count(tx: Transaction, name: str, entries: list[dict]) -> int:
-    if not entries:
-        return 0
-    schema = tx.store.schema(tx.state, name)
-    return tx.store.spark.read.schema(schema).parquet(*[tx.store.path(e["path"]) for e in entries]).count()
+    return _read(tx, name, entries).count() if entries else 0
 
 
 def _read(tx: Transaction, name: str, entries: list[dict]) -> DataFrame:
-    schema = tx.store.schema(tx.state, name)
-    if not entries:
-        return tx.store.spark.createDataFrame([], schema)
-    return tx.store.spark.read.schema(schema).parquet(*[tx.store.path(e["path"]) for e in entries])
+    return tx.store.read_entries(tx.state, name, entries)
 
 
 # Retention.
@@ -62,7 +56,8 @@ def retention_step(tx: Transaction, as_of: dt.datetime = DEFAULT_AS_OF) -> Reten
     cutoff_day = cutoff.date().isoformat()
     entries = tx.entries("system_logs")
     whole = [e for e in entries if e["date"] is not None and e["date"] < cutoff_day]
-    edge = [e for e in entries if e["date"] == cutoff_day]
+    # the cutoff's own date, and attached datasets that mix dates, are split row by row
+    edge = [e for e in entries if e["date"] is None or e["date"] == cutoff_day]
     kept = [e for e in entries if e not in whole and e not in edge]
 
     edge_rows = _read(tx, "system_logs", edge)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqlens.sources import fs
-from reqlens.sources.tables import STORE_SCHEMAS, conform, read_table
+from reqlens.sources.tables import STORE_SCHEMAS, conform, read_table, table_path
 
 # Tables laid out in one folder per request date.
 DATED = {"system_logs", "system_logs_archive"}
@@ -86,7 +86,11 @@ class Transaction:
         schema = self.store.schema(self.state, name, df)
         data = conform(df, schema)
         if name in DATED:
+            # range partitioning on time gives each task a contiguous span of dates, so a
+            # date is written by few tasks however large the table, and rows sorted by time
+            # give tight per-file timestamp statistics for filter pushdown
             (data.withColumn(DATE_COLUMN, F.to_date("timestamp"))
+             .repartitionByRange(DATE_COLUMN, "timestamp")
              .sortWithinPartitions(DATE_COLUMN, "timestamp")
              .write.partitionBy(DATE_COLUMN).parquet(path))
             prefix = f"{DATE_COLUMN}="
@@ -160,17 +164,34 @@ class LogStore:
             return df.schema
         raise KeyError(name)
 
+    def entry_path(self, entry: dict) -> str:
+        return entry["path"] if entry.get("external") else self.path(entry["path"])
+
+    def read_entries(self, state: dict, name: str, entries: list[dict]) -> DataFrame:
+        """Rows of the given data folders of ``name``.
+
+        Folders written by the store share its schema and are read in one scan; attached
+        snapshot datasets are read on their own and conformed to it.
+        """
+        schema = self.schema(state, name)
+        own = [self.entry_path(e) for e in entries if not e.get("external")]
+        parts = [self.spark.read.schema(schema).parquet(*own)] if own else []
+        parts += [conform(self.spark.read.parquet(e["path"]), schema) for e in entries if e.get("external")]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def _read(self, state: dict, name: str, since: dt.date | None = None) -> DataFrame:
         """Rows of ``name`` in ``state``; for dated tables ``since`` skips folders of
         earlier dates without opening them."""
-        schema = self.schema(state, name)
         entries = state["tables"].get(name, [])
         if since is not None:
             day = since.isoformat()
             entries = [e for e in entries if e["date"] is None or e["date"] >= day]
-        if not entries:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self.path(e["path"]) for e in entries])
+        return self.read_entries(state, name, entries)
 
     def table(self, name: str, since: dt.date | None = None) -> DataFrame:
         """The committed contents of table ``name``, as of the latest commit."""
@@ -208,6 +229,32 @@ class LogStore:
         return store
 
 
+def attach(spark: SparkSession, root: str, tables_dir: str) -> LogStore:
+    """A new store at ``root`` whose tables start as the snapshot in ``tables_dir``.
+
+    The snapshot datasets are referenced in place, not copied, and are never modified:
+    later writes go to the store's own folders, and deleting rows of an attached dataset
+    rewrites what is kept into the store. The snapshot must not change while attached.
+    """
+    store = LogStore(spark, root)
+    if fs.list_names(spark, store.path("_commits")):
+        raise FileExistsError(f"a log store already exists at {root}")
+    fs.mkdirs(spark, store.path("_commits"))
+    tables = {name: read_table(spark, tables_dir, name) for name in STORE_SCHEMAS}
+    base = {
+        "version": 0,
+        "tables": {name: [{"path": table_path(tables_dir, name), "date": None, "external": True}]
+                   for name in STORE_SCHEMAS},
+        "schemas": {},
+        "next_ids": {name: 1 for name in KEYS},
+    }
+    tx = Transaction(store, base)
+    for name, value in _next_ids(tables).items():
+        tx.set_next_id(name, value)
+    tx.commit("attach", {"tables_dir": tables_dir})
+    return store
+
+
 def _next_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
     """One past the largest id of each keyed table; log ids also avoid archived ids."""
     out = {}
@@ -227,10 +274,10 @@ def _next_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
 def stage_store(spark: SparkSession, tables_dir: str | None = None) -> LogStore:
     """A fresh working store under the session's checkpoint folder.
 
-    With ``tables_dir``, it starts from that folder's snapshot of the six store tables.
+    With ``tables_dir``, it starts from that folder's snapshot of the six store tables,
+    attached in place.
     """
     root = os.path.join(scratch_root(spark), f"reqlens-store-{uuid.uuid4().hex}")
-    tables = {}
-    if tables_dir is not None:
-        tables = {name: read_table(spark, tables_dir, name) for name in STORE_SCHEMAS}
-    return LogStore.create(spark, root, tables)
+    if tables_dir is None:
+        return LogStore.create(spark, root)
+    return attach(spark, root, tables_dir)
