@@ -31,7 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqlens.sources import fs
-from reqlens.sources.tables import STORE_SCHEMAS, conform, read_table, table_path
+from reqlens.sources.tables import RUN_FILES, STORE_SCHEMAS, conform, read_table, table_path
+
+# Tables the store keeps beside the six log tables, with fixed schemas.
+SIDE_SCHEMAS = {"run_files": RUN_FILES}
 
 # Tables laid out in one folder per request date.
 DATED = {"system_logs", "system_logs_archive"}
@@ -102,10 +105,20 @@ class Transaction:
         return [{"path": rel, "date": None}]
 
     def append(self, name: str, df: DataFrame) -> None:
+        if name not in STORE_SCHEMAS and name not in SIDE_SCHEMAS and name not in self.state.get("schemas", {}):
+            self.state.setdefault("schemas", {})[name] = df.schema.json()
         self.state["tables"].setdefault(name, []).extend(self.write(name, df))
 
+    # Progress of streams that write through the store.
+    def stream_batch(self, stream: str) -> int:
+        """The last micro-batch of ``stream`` committed to the store, or -1."""
+        return int(self.state.get("streams", {}).get(stream, -1))
+
+    def set_stream_batch(self, stream: str, batch_id: int) -> None:
+        self.state.setdefault("streams", {})[stream] = int(batch_id)
+
     def replace(self, name: str, df: DataFrame) -> None:
-        if name not in STORE_SCHEMAS:
+        if name not in STORE_SCHEMAS and name not in SIDE_SCHEMAS:
             self.state.setdefault("schemas", {})[name] = df.schema.json()
         self.state["tables"][name] = self.write(name, df)
 
@@ -157,6 +170,8 @@ class LogStore:
     def schema(self, state: dict, name: str, df: DataFrame | None = None) -> T.StructType:
         if name in STORE_SCHEMAS:
             return STORE_SCHEMAS[name]
+        if name in SIDE_SCHEMAS:
+            return SIDE_SCHEMAS[name]
         stored = state.get("schemas", {}).get(name)
         if stored is not None:
             return T.StructType.fromJson(json.loads(stored))
@@ -184,6 +199,9 @@ class LogStore:
             out = out.unionByName(p)
         return out
 
+    def has_table(self, state: dict, name: str) -> bool:
+        return name in state["tables"] or name in SIDE_SCHEMAS
+
     def _read(self, state: dict, name: str, since: dt.date | None = None) -> DataFrame:
         """Rows of ``name`` in ``state``; for dated tables ``since`` skips folders of
         earlier dates without opening them."""

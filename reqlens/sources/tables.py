@@ -73,6 +73,12 @@ LOG_LINES = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
+# Which landing file each load run read.
+RUN_FILES = T.StructType([
+    T.StructField("run_id", T.StringType(), False),
+    T.StructField("file_name", T.StringType(), False),
+])
+
 # The six tables of the log store, in creation order.
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "system_logs": SYSTEM_LOGS,
