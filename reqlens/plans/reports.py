@@ -18,6 +18,7 @@ from reqlens.operators import feeds as F_
 from reqlens.operators import percentiles as P
 from reqlens.operators import quality as Q
 from reqlens.operators import reports as R
+from reqlens.operators import tuning as T
 from reqlens.operators import validation as V
 from reqlens.operators.clean import clean_logs
 from reqlens.sources.tables import STORE_SCHEMAS, read_table
@@ -240,3 +241,9 @@ def typed_accepted_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.quarantine_rejects(read_table(spark, tables_dir, "log_lines"))
+
+
+# Tuning advice.
+
+def performance_tuning_engine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.performance_tuning_engine(_logs(spark, tables_dir))
