@@ -40,9 +40,60 @@ def request_sums() -> dict[str, Column]:
     }
 
 
-def aggregate_requests(logs: DataFrame, *keys: Column | str, sums: tuple[str, ...] | None = None) -> DataFrame:
-    """Group ``logs`` by ``keys`` (none: one global row) and compute the named sums."""
-    exprs = request_sums()
+# Grouping keys of a request rollup, and the sums it carries per group.
+ROLLUP_KEYS = ("endpoint", "request_date", "hour_of_day", "status")
+ROLLUP_SUMS = ("n", "ms", "max_ms", "n_sla", "rows_sum", "joins_sum")
+
+
+def request_rollup(logs: DataFrame) -> DataFrame:
+    """Requests pre-aggregated by endpoint, date, hour of day and status.
+
+    Every request measure re-aggregates exactly from it, so several reports can share one
+    scan of the log; its size follows the number of distinct keys, not the traffic.
+    """
+    return aggregate_requests(
+        logs, "endpoint", F.to_date("timestamp").alias("request_date"),
+        F.hour("timestamp").cast("int").alias("hour_of_day"), "status", sums=ROLLUP_SUMS,
+    )
+
+
+def rolled_sums() -> dict[str, Column]:
+    """The expressions of ``request_sums`` over a ``request_rollup`` instead of raw rows."""
+    status = F.col("status")
+
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
+
+    return {
+        "n": F.coalesce(F.sum("n"), F.lit(0)),
+        "n_ok": weighted(status == 200),
+        "n_err": weighted(status == 500),
+        "n_nf": weighted(status == 404),
+        "n_4xx5xx": weighted(status >= 400),
+        "n_sla": F.sum("n_sla"),
+        "ms": F.sum("ms"),
+        "max_ms": F.max("max_ms"),
+        "rows_sum": F.sum("rows_sum"),
+        "joins_sum": F.sum("joins_sum"),
+    }
+
+
+def date_key(rolled: bool = False) -> Column:
+    return (F.col("request_date") if rolled else F.to_date("timestamp")).alias("request_date")
+
+
+def hour_key(rolled: bool = False) -> Column:
+    return (F.col("hour_of_day") if rolled else F.hour("timestamp").cast("int")).alias("hour_of_day")
+
+
+def aggregate_requests(
+    logs: DataFrame, *keys: Column | str, sums: tuple[str, ...] | None = None, rolled: bool = False
+) -> DataFrame:
+    """Group ``logs`` by ``keys`` (none: one global row) and compute the named sums.
+
+    With ``rolled``, ``logs`` is a ``request_rollup`` and the sums re-aggregate it.
+    """
+    exprs = rolled_sums() if rolled else request_sums()
     names = sums if sums is not None else tuple(exprs)
     aggs = [exprs[name].alias(name) for name in names]
     grouped = logs.groupBy(*keys) if keys else logs.groupBy()

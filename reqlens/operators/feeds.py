@@ -1,8 +1,9 @@
 """Dashboard feeds: the tables a BI dashboard reads.
 
 Each feed is a report over ``system_logs``; ``reqlens.plans.operations`` refreshes all of
-them from one snapshot. The status-distribution feed is
-``reqlens.operators.reports.status_distribution``.
+them from one snapshot. Every feed also accepts a ``request_rollup`` of the log
+(``rolled=True``), so a refresh scans the log once and derives all six feeds from the
+rollup. The status-distribution feed is ``reqlens.operators.reports.status_distribution``.
 """
 
 from __future__ import annotations
@@ -19,48 +20,47 @@ __all__ = [
 ]
 
 
-def feed_kpi_summary(logs: DataFrame) -> DataFrame:
-    return M.aggregate_requests(logs, sums=("n", "ms", "n_ok", "n_err", "n_nf", "n_sla")).select(
+def feed_kpi_summary(logs: DataFrame, rolled: bool = False) -> DataFrame:
+    return M.aggregate_requests(logs, sums=("n", "ms", "n_ok", "n_err", "n_nf", "n_sla"), rolled=rolled).select(
         M.total_requests(), M.avg_sec(), F.col("n_err").cast("long").alias("error_count"),
         M.success_pct(), M.error_pct(), M.not_found_pct(), M.sla_pct(), M.health_pct(),
     )
 
 
-def feed_daily_trend(logs: DataFrame) -> DataFrame:
+def feed_daily_trend(logs: DataFrame, rolled: bool = False) -> DataFrame:
     return (
-        M.aggregate_requests(logs, F.to_date("timestamp").alias("request_date"), sums=("n", "ms", "n_err", "n_sla"))
+        M.aggregate_requests(logs, M.date_key(rolled), sums=("n", "ms", "n_err", "n_sla"), rolled=rolled)
         .select("request_date", M.total_requests(), M.avg_sec(), M.error_pct(), M.sla_pct())
         .orderBy("request_date")
     )
 
 
-def _endpoint_feed(logs: DataFrame) -> DataFrame:
-    return M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "max_ms", "n_err", "n_sla")).select(
+def _endpoint_feed(logs: DataFrame, rolled: bool) -> DataFrame:
+    return M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "max_ms", "n_err", "n_sla"), rolled=rolled).select(
         "endpoint", M.total_requests(), M.avg_sec(), M.max_sec(), M.error_pct(), M.sla_pct(),
     )
 
 
-def feed_top_endpoints(logs: DataFrame, limit: int = 10) -> DataFrame:
+def feed_top_endpoints(logs: DataFrame, limit: int = 10, rolled: bool = False) -> DataFrame:
     return (
-        _endpoint_feed(logs)
+        _endpoint_feed(logs, rolled)
         .orderBy(F.col("total_requests").desc(), F.col("avg_execution_time_sec").desc(), F.col("endpoint").asc())
         .limit(limit)
     )
 
 
-def feed_slow_endpoints(logs: DataFrame, limit: int = 10, min_requests: int = 10) -> DataFrame:
+def feed_slow_endpoints(logs: DataFrame, limit: int = 10, min_requests: int = 10, rolled: bool = False) -> DataFrame:
     return (
-        _endpoint_feed(logs)
+        _endpoint_feed(logs, rolled)
         .where(F.col("total_requests") >= min_requests)
         .orderBy(F.col("avg_execution_time_sec").desc(), F.col("total_requests").desc(), F.col("endpoint").asc())
         .limit(limit)
     )
 
 
-def feed_hourly_db_load(logs: DataFrame) -> DataFrame:
+def feed_hourly_db_load(logs: DataFrame, rolled: bool = False) -> DataFrame:
     return (
-        M.aggregate_requests(logs, F.hour("timestamp").cast("int").alias("hour_of_day"),
-                             sums=("n", "ms", "rows_sum", "joins_sum"))
+        M.aggregate_requests(logs, M.hour_key(rolled), sums=("n", "ms", "rows_sum", "joins_sum"), rolled=rolled)
         .select("hour_of_day", M.total_requests(), M.avg_sec(), M.avg_rows(), M.avg_joins())
         .orderBy("hour_of_day")
     )

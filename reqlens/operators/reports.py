@@ -129,13 +129,13 @@ def daily_latency_errors(logs: DataFrame) -> DataFrame:
 
 # Distributions.
 
-def status_distribution(logs: DataFrame) -> DataFrame:
+def status_distribution(logs: DataFrame, rolled: bool = False) -> DataFrame:
     """Requests per status and their share of all requests.
 
     The total is a scalar subquery over the grouped counts, so the table is scanned
     once and no single partition ever holds more than the per-status rows.
     """
-    counts = logs.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    counts = M.aggregate_requests(logs, "status", sums=("n",), rolled=rolled)
     total = counts.agg(F.sum("n")).scalar()
     return (
         counts.select(

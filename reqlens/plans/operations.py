@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqlens.config import DEFAULT_AS_OF
+from reqlens.functions import measures as M
 from reqlens.functions.times import ntz
 from reqlens.operators import alerting as A
 from reqlens.operators import diagnostics as D
@@ -148,12 +149,17 @@ def system_health_check(store: LogStore, as_of: dt.datetime = DEFAULT_AS_OF) ->
 # Feed and report refreshes.
 
 def feeds_step(tx: Transaction) -> dict[str, int]:
-    """Recompute every dashboard feed from one snapshot of ``system_logs`` and replace it."""
-    logs = tx.table("system_logs")
+    """Recompute every dashboard feed from one snapshot of ``system_logs`` and replace it.
+
+    The log is scanned once into a rollup by endpoint, date, hour and status, which is
+    persisted and re-aggregated by each feed.
+    """
+    rollup = M.request_rollup(tx.table("system_logs")).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {}
     for name, feed in FEEDS.items():
-        tx.replace(name, feed(logs))
+        tx.replace(name, feed(rollup, rolled=True))
         counts[name] = _count(tx, name, tx.entries(name))
+    rollup.unpersist()
     return counts
 
 

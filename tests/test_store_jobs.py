@@ -128,8 +128,9 @@ def test_health_check_inserts_once(spark, scratch_dir):
     assert second.alerts_inserted == 0 and store.table("alerts").count() == 3
 
 
-def test_feed_refresh_matches_direct_reports(spark, scratch_dir):
-    tables_dir = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_feed_refresh_matches_direct_reports(spark, scratch_dir, scale):
+    tables_dir = data_dir(scale)
     logs = read_table(spark, tables_dir, "system_logs")
     store = _store(spark, scratch_dir, {"system_logs": logs})
     counts = {r.feed_name: r.row_count for r in operations.dashboard_feed_refresh(store).collect()}
