@@ -70,7 +70,10 @@ def retention_step(tx: Transaction, as_of: dt.datetime = DEFAULT_AS_OF) -> Reten
         expired.unpersist()
         return RetentionResult(0, 0)
 
-    archive = tx.table("system_logs_archive").select("id")
+    # only archived ids inside the expired rows' id range can match; the range filter
+    # reaches the Parquet scan, so archive files outside it are skipped by their statistics
+    lo, hi = expired.agg(F.min("id"), F.max("id")).first()
+    archive = tx.table("system_logs_archive").select("id").where(F.col("id").between(lo, hi))
     fresh = (
         expired.dropDuplicates(["id"])
         .join(archive, "id", "left_anti")

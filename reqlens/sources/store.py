@@ -89,11 +89,12 @@ class Transaction:
         schema = self.store.schema(self.state, name, df)
         data = conform(df, schema)
         if name in DATED:
-            # range partitioning on time gives each task a contiguous span of dates, so a
-            # date is written by few tasks however large the table, and rows sorted by time
-            # give tight per-file timestamp statistics for filter pushdown
+            # rebalancing on the date lets adaptive execution split a hot date into several
+            # advisory-sized tasks and merge small dates, so files come out evenly sized
+            # however skewed the days are; rows sorted by time give tight per-file timestamp
+            # statistics for filter pushdown
             (data.withColumn(DATE_COLUMN, F.to_date("timestamp"))
-             .repartitionByRange(DATE_COLUMN, "timestamp")
+             .hint("rebalance", DATE_COLUMN)
              .sortWithinPartitions(DATE_COLUMN, "timestamp")
              .write.partitionBy(DATE_COLUMN).parquet(path))
             prefix = f"{DATE_COLUMN}="
