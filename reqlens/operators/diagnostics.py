@@ -30,9 +30,6 @@ def _ladder(branches: list[tuple[Column, tuple[str, ...]]], default: tuple[str,
 
 # Evidence rows: the heaviest individual requests, labelled with a fix.
 
-_EVIDENCE = ("id", "endpoint", "status", "timestamp", "execution_time_sec", "rows_scanned", "joins_count")
-
-
 def _evidence(rows: DataFrame, order: list[Column], limit: int, labels: tuple[str, str, str]) -> DataFrame:
     problem, cause, fix = labels
     return (

@@ -223,9 +223,6 @@ class LogStore:
     def read_at(self, state: dict, name: str) -> DataFrame:
         return self._read(state, name)
 
-    def committed_runs(self) -> DataFrame:
-        return self.table("etl_metrics").select("run_id")
-
     # Creation.
     @classmethod
     def create(cls, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None) -> LogStore:

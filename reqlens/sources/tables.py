@@ -106,8 +106,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
-
-
-def empty(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with the schema of table ``name``."""
-    return spark.createDataFrame([], SCHEMAS[name])
