@@ -4,6 +4,9 @@ A ladder is an ordered list of (condition, labels); the first condition that hol
 the labels. Conditions test the unrounded measures exactly, by integer
 cross-multiplication, while the reported figures are rounded. Where a report has several
 verdict columns, each column has its own ladder, as the rules are stated separately.
+Reports that only need per-endpoint, per-hour or global sums also accept a
+``request_rollup`` (``rolled=True``), so a refresh of all reports scans the log once for
+them.
 """
 
 from __future__ import annotations
@@ -86,8 +89,8 @@ def recent_daily_trend(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days
     )
 
 
-def system_problem_summary(logs: DataFrame) -> DataFrame:
-    sums = M.aggregate_requests(logs, sums=("n", "ms", "n_err", "n_sla"))
+def system_problem_summary(logs: DataFrame, rolled: bool = False) -> DataFrame:
+    sums = M.aggregate_requests(logs, sums=("n", "ms", "n_err", "n_sla"), rolled=rolled)
     verdict = _ladder(
         [
             (M.rate_at_least("n_sla", 40), ("High SLA breach rate", "HIGH",
@@ -113,8 +116,8 @@ def alert_severity_classes(logs: DataFrame) -> DataFrame:
 
 # Per endpoint.
 
-def high_error_endpoints(logs: DataFrame, limit: int = 20, min_requests: int = 10) -> DataFrame:
-    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "n_err"))
+def high_error_endpoints(logs: DataFrame, limit: int = 20, min_requests: int = 10, rolled: bool = False) -> DataFrame:
+    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "n_err"), rolled=rolled)
     cause = _ladder(
         [
             (M.rate_at_least("n_err", 10), ("Error handling issue",
@@ -133,8 +136,8 @@ def high_error_endpoints(logs: DataFrame, limit: int = 20, min_requests: int = 1
     )
 
 
-def endpoint_action_matrix(logs: DataFrame, min_requests: int = 10) -> DataFrame:
-    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "max_ms", "n_err", "n_sla"))
+def endpoint_action_matrix(logs: DataFrame, min_requests: int = 10, rolled: bool = False) -> DataFrame:
+    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "max_ms", "n_err", "n_sla"), rolled=rolled)
     high_err = M.rate_at_least("n_err", 8)
     high_sla = M.rate_at_least("n_sla", 35)
     problem, fix = _ladder(
@@ -156,8 +159,8 @@ def endpoint_action_matrix(logs: DataFrame, min_requests: int = 10) -> DataFrame
     )
 
 
-def hourly_bottlenecks(logs: DataFrame) -> DataFrame:
-    sums = M.aggregate_requests(logs, F.hour("timestamp").cast("int").alias("hour_of_day"), sums=("n", "ms", "n_err"))
+def hourly_bottlenecks(logs: DataFrame, rolled: bool = False) -> DataFrame:
+    sums = M.aggregate_requests(logs, M.hour_key(rolled), sums=("n", "ms", "n_err"), rolled=rolled)
     verdict = _ladder(
         [
             ((F.col("n") >= 1000) & M.mean_sec_at_least(0.50),
@@ -194,8 +197,8 @@ def heavy_minute_buckets(logs: DataFrame, limit: int = 120, min_requests: int =
     )
 
 
-def query_complexity(logs: DataFrame, min_requests: int = 10) -> DataFrame:
-    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "rows_sum", "joins_sum"))
+def query_complexity(logs: DataFrame, min_requests: int = 10, rolled: bool = False) -> DataFrame:
+    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "rows_sum", "joins_sum"), rolled=rolled)
     scan_heavy = M.mean_at_least("rows_sum", 5000)
     join_heavy = M.mean_at_least("joins_sum", 5)
     problem, fix = _ladder(
@@ -219,8 +222,8 @@ def query_complexity(logs: DataFrame, min_requests: int = 10) -> DataFrame:
     )
 
 
-def endpoint_root_cause(logs: DataFrame, min_requests: int = 10) -> DataFrame:
-    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "rows_sum", "joins_sum"))
+def endpoint_root_cause(logs: DataFrame, min_requests: int = 10, rolled: bool = False) -> DataFrame:
+    sums = M.aggregate_requests(logs, "endpoint", sums=("n", "ms", "rows_sum", "joins_sum"), rolled=rolled)
     slow = M.mean_sec_above(5)
     scan_heavy = M.mean_at_least("rows_sum", 5000)
     join_heavy = M.mean_above("joins_sum", 2)

@@ -173,32 +173,38 @@ def dashboard_feed_refresh(store: LogStore) -> DataFrame:
     return store.spark.createDataFrame(list(counts.items()), "feed_name string, row_count bigint")
 
 
-def _reports(tx: Transaction, as_of: dt.datetime) -> dict[str, DataFrame]:
+def _reports(tx: Transaction, as_of: dt.datetime, rollup: DataFrame) -> dict[str, DataFrame]:
     logs = tx.table("system_logs")
     return {
         "slow_query_evidence": D.slow_query_evidence(logs),
         "high_load_evidence": D.high_load_evidence(logs),
         "join_heavy_evidence": D.join_heavy_evidence(logs),
         "recent_daily_trend": D.recent_daily_trend(logs, as_of),
-        "system_problem_summary": D.system_problem_summary(logs),
+        "system_problem_summary": D.system_problem_summary(rollup, rolled=True),
         "alert_severity_classes": D.alert_severity_classes(logs),
-        "high_error_endpoints": D.high_error_endpoints(logs),
-        "endpoint_action_matrix": D.endpoint_action_matrix(logs),
-        "hourly_bottlenecks": D.hourly_bottlenecks(logs),
+        "high_error_endpoints": D.high_error_endpoints(rollup, rolled=True),
+        "endpoint_action_matrix": D.endpoint_action_matrix(rollup, rolled=True),
+        "hourly_bottlenecks": D.hourly_bottlenecks(rollup, rolled=True),
         "heavy_minute_buckets": D.heavy_minute_buckets(logs),
-        "query_complexity": D.query_complexity(logs),
-        "endpoint_root_cause": D.endpoint_root_cause(logs),
+        "query_complexity": D.query_complexity(rollup, rolled=True),
+        "endpoint_root_cause": D.endpoint_root_cause(rollup, rolled=True),
         "rejection_actions": D.rejection_actions(tx.table("rejected_logs")),
         "etl_delay_status": D.etl_delay_status(tx.table("etl_metrics"), as_of),
     }
 
 
 def reports_step(tx: Transaction, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, int]:
-    """Recompute every diagnostics report from one snapshot and replace its table."""
+    """Recompute every diagnostics report from one snapshot and replace its table.
+
+    The six reports built from per-endpoint, per-hour or global sums share one persisted
+    rollup of the log; the evidence, trend, severity and minute reports read the rows.
+    """
+    rollup = M.request_rollup(tx.table("system_logs")).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {}
-    for name, df in _reports(tx, as_of).items():
+    for name, df in _reports(tx, as_of, rollup).items():
         tx.replace(name, df)
         counts[name] = _count(tx, name, tx.entries(name))
+    rollup.unpersist()
     return counts
 
 

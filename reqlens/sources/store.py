@@ -124,6 +124,14 @@ class Transaction:
         self.state["tables"][name] = self.write(name, df)
 
     def next_id(self, name: str) -> int:
+        """The next free id of keyed table ``name``, found from the tables the first time."""
+        if self.state["next_ids"].get(name) is None:
+            key = KEYS[name]
+            ids = self.table(name).select(key)
+            if name == "system_logs":
+                ids = ids.unionByName(self.table("system_logs_archive").select(key))
+            top = ids.agg(F.max(key)).first()[0]
+            self.state["next_ids"][name] = (top + 1) if top is not None else 1
         return int(self.state["next_ids"][name])
 
     def set_next_id(self, name: str, value: int) -> None:
@@ -233,14 +241,11 @@ class LogStore:
         fs.mkdirs(spark, store.path("_commits"))
         tables = tables or {}
         base = {"version": 0, "tables": {name: [] for name in STORE_SCHEMAS}, "schemas": {},
-                "next_ids": {name: 1 for name in KEYS}}
+                "next_ids": {name: None for name in KEYS}}
         tx = Transaction(store, base)
         for name in STORE_SCHEMAS:
             if name in tables:
                 tx.append(name, tables[name])
-        ids = _next_ids(tables)
-        for name, value in ids.items():
-            tx.set_next_id(name, value)
         tx.commit("create", {"created_at": dt.datetime.now().isoformat()})
         return store
 
@@ -256,37 +261,18 @@ def attach(spark: SparkSession, root: str, tables_dir: str) -> LogStore:
     if fs.list_names(spark, store.path("_commits")):
         raise FileExistsError(f"a log store already exists at {root}")
     fs.mkdirs(spark, store.path("_commits"))
-    tables = {name: read_table(spark, tables_dir, name) for name in STORE_SCHEMAS}
     base = {
         "version": 0,
         "tables": {name: [{"path": table_path(tables_dir, name), "date": None, "external": True}]
                    for name in STORE_SCHEMAS},
         "schemas": {},
-        "next_ids": {name: 1 for name in KEYS},
+        # found from the attached tables by the first job that inserts rows
+        "next_ids": {name: None for name in KEYS},
     }
-    tx = Transaction(store, base)
-    for name, value in _next_ids(tables).items():
-        tx.set_next_id(name, value)
-    tx.commit("attach", {"tables_dir": tables_dir})
+    Transaction(store, base).commit("attach", {"tables_dir": tables_dir})
     return store
 
 
-def _next_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """One past the largest id of each keyed table; log ids also avoid archived ids."""
-    out = {}
-    sources = {
-        "system_logs": [tables.get("system_logs"), tables.get("system_logs_archive")],
-        "rejected_logs": [tables.get("rejected_logs")],
-        "alerts": [tables.get("alerts")],
-    }
-    for name, dfs in sources.items():
-        key = KEYS[name]
-        maxima = [df.agg(F.max(key)).first()[0] for df in dfs if df is not None]
-        maxima = [m for m in maxima if m is not None]
-        out[name] = (max(maxima) + 1) if maxima else 1
-    return out
-
-
 def stage_store(spark: SparkSession, tables_dir: str | None = None) -> LogStore:
     """A fresh working store under the session's checkpoint folder.
 

@@ -177,3 +177,28 @@ def test_bulk_reload_empties_and_keeps_table_rules(spark, scratch_dir):
     assert len(rows) == 2 and result.dropped_rows == 2
     assert all(r.etl_run_id is None for r in rows) and len({r.id for r in rows}) == 2
     assert store.table("alerts").count() == 0 and store.table("etl_metrics").count() == 0
+
+
+def test_report_refresh_matches_direct_reports(spark, scratch_dir):
+    from reqlens.operators import diagnostics as D
+
+    tables_dir = data_dir("odd")
+    seeded = {n: read_table(spark, tables_dir, n) for n in ("system_logs", "rejected_logs", "etl_metrics")}
+    store = _store(spark, scratch_dir, seeded)
+    counts = {r.report_name: r.row_count for r in operations.diagnostics_report_refresh(store, AS_OF).collect()}
+    assert len(counts) == 14
+    logs = seeded["system_logs"]
+    direct = {
+        "system_problem_summary": D.system_problem_summary(logs),
+        "high_error_endpoints": D.high_error_endpoints(logs),
+        "endpoint_action_matrix": D.endpoint_action_matrix(logs),
+        "hourly_bottlenecks": D.hourly_bottlenecks(logs),
+        "query_complexity": D.query_complexity(logs),
+        "endpoint_root_cause": D.endpoint_root_cause(logs),
+        "slow_query_evidence": D.slow_query_evidence(logs),
+        "rejection_actions": D.rejection_actions(seeded["rejected_logs"]),
+    }
+    for name, df in direct.items():
+        expected = spark_rows(df)
+        assert counts[name] == len(expected)
+        assert as_multiset(spark_rows(store.table(name))) == as_multiset(expected)
