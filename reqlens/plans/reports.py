@@ -15,6 +15,7 @@ from reqlens.config import DEFAULT_AS_OF
 from reqlens.operators import alerting as A
 from reqlens.operators import diagnostics as D
 from reqlens.operators import feeds as F_
+from reqlens.operators import ingestion as G
 from reqlens.operators import percentiles as P
 from reqlens.operators import quality as Q
 from reqlens.operators import reports as R
@@ -247,3 +248,17 @@ def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def performance_tuning_engine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.performance_tuning_engine(_logs(spark, tables_dir))
+
+
+# Ingestion views.
+
+def client_traffic_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.client_traffic_summary(_logs(spark, tables_dir))
+
+
+def duplicate_load_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.duplicate_load_runs(_logs(spark, tables_dir))
+
+
+def ingestion_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.ingestion_lateness(_logs(spark, tables_dir))
