@@ -22,15 +22,18 @@ CONTENT = ("ip", "endpoint", "status", "timestamp", "execution_time", "rows_scan
 
 def client_traffic_summary(logs: DataFrame) -> DataFrame:
     """Per client address: volume, share of all requests, error rate, latency, breadth."""
-    sums = M.aggregate_requests(logs, "ip", sums=("n", "ms", "n_err"))
-    seen = logs.groupBy("ip").agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    exprs = M.request_sums()
+    sums = logs.groupBy("ip").agg(
+        *[exprs[k].alias(k) for k in ("n", "ms", "n_err")],
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+    )
     # distinct (client, endpoint) pairs first, so a hot client's endpoints are counted
     # across all tasks rather than gathered in one
     breadth = logs.select("ip", "endpoint").distinct().groupBy("ip").agg(
         F.count(F.lit(1)).cast("long").alias("distinct_endpoints"))
     total = sums.agg(F.sum("n")).scalar()
     return (
-        sums.join(seen, "ip").join(breadth, "ip")
+        sums.join(breadth, "ip")
         .select(
             "ip", M.total_requests(), pct(F.col("n"), total).alias("request_share_pct"),
             M.error_pct(), M.avg_sec(), "distinct_endpoints", "first_seen", "last_seen",
