@@ -202,3 +202,46 @@ def test_report_refresh_matches_direct_reports(spark, scratch_dir):
         expected = spark_rows(df)
         assert counts[name] == len(expected)
         assert as_multiset(spark_rows(store.table(name))) == as_multiset(expected)
+
+
+def test_concurrent_commit_conflicts(spark, scratch_dir):
+    from reqlens.sources.fs import CommitConflict
+
+    store = _store(spark, scratch_dir)
+    first, second = store.begin(), store.begin()
+    first.append("alerts", spark.createDataFrame([(1, None, "x", None, None, None)], store.table("alerts").schema))
+    first.commit("one")
+    second.append("alerts", spark.createDataFrame([(2, None, "y", None, None, None)], store.table("alerts").schema))
+    with pytest.raises(CommitConflict):
+        second.commit("two")
+    assert [r.alert_id for r in store.table("alerts").collect()] == [1]
+
+
+def test_api_deliveries_from_folder(spark, scratch_dir):
+    from reqlens.plans.api import api_log_ingest, read_api_deliveries
+
+    folder = os.path.join(scratch_dir, "api")
+    os.makedirs(os.path.join(folder, "2025-12-31"))
+    # made-up request bodies for the test
+    bodies = {
+        "2025-12-31/d1.jsonl": [
+            '{"ip":"10.0.0.1","endpoint":"/a","status":200,"timestamp":"2025-12-31 23:00:00.1",'
+            '"execution_time":5,"rows_scanned":null,"joins_count":0}',
+            '{"ip":"10.0.0.1","endpoint":"/a"}',
+        ],
+        "2025-12-31/d2.jsonl": [
+            '{"ip":"10.0.0.2","endpoint":"/b","status":"404","timestamp":"2025-12-31 23:00:00.2",'
+            '"execution_time":"7","rows_scanned":"3","joins_count":"1"}',
+        ],
+    }
+    for name, lines in bodies.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    requests = read_api_deliveries(spark, folder)
+    assert requests.count() == 3
+    store = _store(spark, scratch_dir)
+    out = {r.delivery: r for r in api_log_ingest(store, requests, AS_OF).collect()}
+    assert (out["2025-12-31/d1.jsonl"].inserted_rows, out["2025-12-31/d1.jsonl"].rejected_rows) == (1, 1)
+    assert (out["2025-12-31/d2.jsonl"].total_rows, out["2025-12-31/d2.jsonl"].source_type) == (1, "api")
+    rejects = store.table("rejected_logs").collect()
+    assert [(r.reason, r.line_number, r.source_type) for r in rejects] == [("Invalid payload", 2, "api")]
