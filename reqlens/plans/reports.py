@@ -15,6 +15,7 @@ from reqlens.config import DEFAULT_AS_OF
 from reqlens.operators import alerting as A
 from reqlens.operators import diagnostics as D
 from reqlens.operators import feeds as F_
+from reqlens.operators import incidents as INC
 from reqlens.operators import ingestion as G
 from reqlens.operators import percentiles as P
 from reqlens.operators import quality as Q
@@ -262,3 +263,7 @@ def duplicate_load_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingestion_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.ingestion_lateness(_logs(spark, tables_dir))
+
+
+def incident_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return INC.incident_windows(_logs(spark, tables_dir))
