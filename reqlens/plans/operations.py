@@ -179,7 +179,9 @@ def _reports(tx: Transaction, as_of: dt.datetime, rollup: DataFrame) -> dict[str
         "slow_query_evidence": D.slow_query_evidence(logs),
         "high_load_evidence": D.high_load_evidence(logs),
         "join_heavy_evidence": D.join_heavy_evidence(logs),
-        "recent_daily_trend": D.recent_daily_trend(logs, as_of),
+        # only the date folders of the trend's last seven days are opened
+        "recent_daily_trend": D.recent_daily_trend(
+            tx.table("system_logs", since=(as_of - dt.timedelta(days=7)).date()), as_of),
         "system_problem_summary": D.system_problem_summary(rollup, rolled=True),
         "alert_severity_classes": D.alert_severity_classes(logs),
         "high_error_endpoints": D.high_error_endpoints(rollup, rolled=True),
