@@ -196,6 +196,7 @@ def test_report_refresh_matches_direct_reports(spark, scratch_dir):
         "query_complexity": D.query_complexity(logs),
         "endpoint_root_cause": D.endpoint_root_cause(logs),
         "slow_query_evidence": D.slow_query_evidence(logs),
+        "recent_daily_trend": D.recent_daily_trend(logs, AS_OF),
         "rejection_actions": D.rejection_actions(seeded["rejected_logs"]),
     }
     for name, df in direct.items():
