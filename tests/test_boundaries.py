@@ -9,6 +9,7 @@ from reqlens.operators import feeds as FD
 from reqlens.operators import reports as R
 from reqlens.sources.tables import ETL_METRICS, REJECTED_LOGS, SYSTEM_LOGS
 
+# All request rows below are made up for the tests.
 BASE = dt.datetime(2025, 12, 31, 12, 0)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from reqlens.operators.incidents import incident_windows
 from reqlens.sources.tables import SYSTEM_LOGS
 
+# The traffic below is made up for the test.
 T0 = dt.datetime(2025, 12, 31, 22, 0)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from reqlens.operators.ingestion import duplicate_load_runs, ingestion_lateness
 from reqlens.sources.tables import SYSTEM_LOGS
 
+# The rows below are made up for the tests.
 T0 = dt.datetime(2025, 12, 1, 10)
 
 

@@ -13,6 +13,7 @@ from reqlens.operators import alerting as A
 from reqlens.operators import percentiles as P
 from reqlens.sources.tables import SYSTEM_LOGS
 
+# The rows below are made up for the tests.
 BASE = dt.datetime(2024, 1, 1)
 
 

@@ -18,6 +18,7 @@ from reqlens.sources.tables import LOG_LINES, SYSTEM_LOGS
 from reqlens.streaming import jobs
 from tests.helpers import as_multiset, spark_rows
 
+# The rows below are made up for the tests.
 BASE = dt.datetime(2025, 12, 31, 22, 0)
 
 

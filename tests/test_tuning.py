@@ -10,6 +10,7 @@ import numpy as np
 from reqlens.operators.tuning import performance_tuning_engine
 from reqlens.sources.tables import SYSTEM_LOGS
 
+# The traffic below is made up for the test.
 BASE = dt.datetime(2025, 12, 1)
 
 
