@@ -87,7 +87,7 @@ def current_minute_traffic(store: LogStore) -> DataFrame:
         return store.spark.createDataFrame(
             [], "minute_bucket string, requests_per_minute bigint, avg_execution_time_sec double, error_rate_pct double"
         )
-    updates = store.table(MINUTE_TABLE)
+    updates = store.read_at(store.snapshot(), MINUTE_TABLE)
     latest = updates.groupBy("minute_bucket").agg(
         F.max_by(F.struct("n", "ms", "n_err"), "batch_id").alias("t")
     )
