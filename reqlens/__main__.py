@@ -2,6 +2,7 @@
 
     python -m reqlens report endpoint_risk_score --tables /data/snapshot [--out /data/out] [--show 20]
     python -m reqlens load --store /warehouse/reqlens --lines /data/log_lines.parquet [--as-of 2026-01-01T00:00:00]
+    python -m reqlens load --store /warehouse/reqlens --folder /data/landing
     python -m reqlens daily --store /warehouse/reqlens --lines /data/log_lines.parquet [--as-of ...]
     python -m reqlens attach --store /warehouse/reqlens --tables /data/snapshot
 
@@ -46,7 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     for cmd in ("load", "daily"):
         p = sub.add_parser(cmd, help=f"{cmd} into a log store")
         p.add_argument("--store", required=True)
-        p.add_argument("--lines", required=True, help="log_lines dataset (Parquet)")
+        src = p.add_mutually_exclusive_group(required=True)
+        src.add_argument("--lines", help="log_lines dataset (Parquet)")
+        src.add_argument("--folder", help="landing folder of raw CSV files")
         p.add_argument("--as-of")
     att = sub.add_parser("attach", help="create a log store over a snapshot folder")
     att.add_argument("--store", required=True)
@@ -63,7 +66,12 @@ def main(argv: list[str] | None = None) -> int:
         print(f"log store at {store.root}, version {store.version()}")
     else:
         store = LogStore(spark, args.store)
-        lines = spark.read.parquet(args.lines)
+        if args.lines:
+            lines = spark.read.parquet(args.lines)
+        else:
+            from reqlens.sources.landing import read_landing_files
+
+            lines = read_landing_files(spark, args.folder)
         as_of = as_timestamp(args.as_of)
         result = ingest.csv_log_load(store, lines, as_of) if args.command == "load" else \
             operations.daily_operations_run(store, lines, as_of)

@@ -35,3 +35,18 @@ def test_round_trip_with_many_splits(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_folder_load_matches_table_load(spark, scratch_dir):
+    from reqlens.plans import ingest
+    from reqlens.sources.store import LogStore
+    from reqlens.sources.tables import read_table
+
+    _write_files(scratch_dir, "sf0.001")
+    folder_store = LogStore.create(spark, os.path.join(scratch_dir, "s1"))
+    got = ingest.load_landing_folder(folder_store, os.path.join(scratch_dir, "landing")).collect()
+    table_store = LogStore.create(spark, os.path.join(scratch_dir, "s2"))
+    expected = ingest.csv_log_load(table_store, read_table(spark, data_dir("sf0.001"), "log_lines")).collect()
+    def key(r):
+        return (r.file_name, r.total_rows, r.inserted_rows, r.rejected_rows)
+    assert sorted(map(key, got)) == sorted(map(key, expected))
