@@ -155,15 +155,13 @@ def feeds_step(tx: Transaction) -> dict[str, int]:
     """Recompute every dashboard feed from one snapshot of ``system_logs`` and replace it.
 
     The log is scanned once into a rollup by endpoint, date, hour and status, which is
-    persisted and re-aggregated by each feed.
+    persisted and re-aggregated by each feed; the six small feed writes run concurrently.
     """
     rollup = M.request_rollup(tx.table("system_logs")).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {}
-    for name, feed in FEEDS.items():
-        tx.replace(name, feed(rollup, rolled=True))
-        counts[name] = _count(tx, name, tx.entries(name))
+    rollup.count()  # materialised once, before the concurrent feed writes read it
+    counts = tx.replace_many({name: feed(rollup, rolled=True) for name, feed in FEEDS.items()})
     rollup.unpersist()
-    return counts
+    return {name: counts[name] for name in FEEDS}
 
 
 def dashboard_feed_refresh(store: LogStore) -> DataFrame:
@@ -202,12 +200,11 @@ def reports_step(tx: Transaction, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[st
     rollup of the log; the evidence, trend, severity and minute reports read the rows.
     """
     rollup = M.request_rollup(tx.table("system_logs")).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {}
-    for name, df in _reports(tx, as_of, rollup).items():
-        tx.replace(name, df)
-        counts[name] = _count(tx, name, tx.entries(name))
+    rollup.count()  # materialised once, before the concurrent report writes read it
+    frames = _reports(tx, as_of, rollup)
+    counts = tx.replace_many(frames)
     rollup.unpersist()
-    return counts
+    return {name: counts[name] for name in frames}
 
 
 def diagnostics_report_refresh(store: LogStore, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

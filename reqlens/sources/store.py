@@ -123,6 +123,30 @@ class Transaction:
             self.state.setdefault("schemas", {})[name] = df.schema.json()
         self.state["tables"][name] = self.write(name, df)
 
+    def replace_many(self, frames: dict[str, DataFrame], workers: int = 4) -> dict[str, int]:
+        """Replace several tables at once; returns each one's row count.
+
+        The tables are independent, so their writes run as concurrent Spark jobs from a
+        few threads; the transaction's own state is only changed on this thread.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        def write_and_count(item):
+            name, df = item
+            entries = self.write(name, df)
+            paths = [self.store.entry_path(e) for e in entries]
+            return name, df.schema.json(), entries, self.store.spark.read.parquet(*paths).count()
+
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(frames)))) as pool:
+            results = list(pool.map(write_and_count, frames.items()))
+        counts = {}
+        for name, schema, entries, n in results:
+            if name not in STORE_SCHEMAS and name not in SIDE_SCHEMAS:
+                self.state.setdefault("schemas", {})[name] = schema
+            self.state["tables"][name] = entries
+            counts[name] = n
+        return counts
+
     def next_id(self, name: str) -> int:
         """The next free id of keyed table ``name``, found from the tables the first time."""
         if self.state["next_ids"].get(name) is None:
