@@ -46,8 +46,8 @@ def exact_percentiles(logs: DataFrame, keys: list[str], value: str = "execution_
         for name, num, den in QUANTILES
     ])
     targets = (
-        bins.select(*keys, "bin", "before", "bc", F.explode(ranks).alias("t"))
-        .select(*keys, "bin", "before", "bc", "t.q", "t.r")
+        bins.select(*keys, "bin", "before", "bc", "n", F.explode(ranks).alias("t"))
+        .select(*keys, "bin", "before", "bc", "n", "t.q", "t.r")
         .where((F.col("before") < F.col("r")) & (F.col("r") <= F.col("before") + F.col("bc")))
         .drop("bc")
     )
@@ -58,11 +58,11 @@ def exact_percentiles(logs: DataFrame, keys: list[str], value: str = "execution_
         .withColumn("cum", F.col("before") + F.sum("c").over(in_bin))
         .where((F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("c") < F.col("r")))
     )
-    wide = picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("q") == name, F.col(value))).cast("int").alias(name) for name, _, _ in QUANTILES
-    ])
-    totals = hist.groupBy(*keys).agg(F.sum("c").cast("long").alias("total_requests"))
-    return totals.join(wide, keys, "left").select(*keys, "total_requests", *[q for q, _, _ in QUANTILES])
+    # every group has a target row per quantile, each carrying the group's row count
+    return picked.groupBy(*keys).agg(
+        F.max("n").cast("long").alias("total_requests"),
+        *[F.max(F.when(F.col("q") == name, F.col(value))).cast("int").alias(name) for name, _, _ in QUANTILES],
+    )
 
 
 def latency_percentiles(logs: DataFrame) -> DataFrame:
