@@ -246,3 +246,16 @@ def test_api_deliveries_from_folder(spark, scratch_dir):
     assert (out["2025-12-31/d2.jsonl"].total_rows, out["2025-12-31/d2.jsonl"].source_type) == (1, "api")
     rejects = store.table("rejected_logs").collect()
     assert [(r.reason, r.line_number, r.source_type) for r in rejects] == [("Invalid payload", 2, "api")]
+
+
+def test_daily_cycle_rerun_changes_nothing(spark, scratch_dir):
+    tables_dir = data_dir("sf0.001")
+    seeded = {n: read_table(spark, tables_dir, n) for n in ("system_logs", "system_logs_archive", "alerts")}
+    store = _store(spark, scratch_dir, seeded)
+    lines = read_table(spark, tables_dir, "log_lines")
+    operations.daily_operations_run(store, lines, AS_OF).collect()
+    rows_before = store.table("system_logs").count()
+    again = operations.daily_operations_run(store, lines, AS_OF).first()
+    assert (again.files_loaded, again.rows_inserted, again.archived_rows, again.deleted_rows, again.alerts_inserted) == (0, 0, 0, 0, 0)
+    assert again.feeds_refreshed == 6
+    assert store.table("system_logs").count() == rows_before
