@@ -78,7 +78,7 @@ def endpoint_latency_percentiles(logs: DataFrame) -> DataFrame:
     return exact_percentiles(logs, ["endpoint"]).orderBy("endpoint")
 
 
-def approx_endpoint_latency_percentiles(logs: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_endpoint_latency_percentiles(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per endpoint p50, p95, p99 with rank error at most ``n / accuracy``."""
     qs = F.percentile_approx("execution_time", [num / den for _, num, den in QUANTILES], accuracy)
     return (
