@@ -1,0 +1 @@
+"""Structured Streaming jobs writing through the log store."""
