@@ -10,8 +10,8 @@ see; rerunning it writes fresh folders.
 
 ``system_logs`` and ``system_logs_archive`` are laid out by request date, so retention
 reads and rewrites only the dates at its cutoff, and time filters prune whole folders.
-The store also keeps the next free id of each keyed table, so loads assign ids without
-scanning the tables.
+The store also keeps the next free id of each keyed table: the first job that inserts
+rows finds it from the table once, and later jobs assign ids without scanning.
 
 One writer at a time is assumed; a second writer racing for the same version fails with
 ``CommitConflict`` instead of overwriting.
