@@ -1,16 +1,16 @@
-"""Language-model scoring with a probabilistic suffix tree over the bytes of words.
+"""Language-model scoring with a probabilistic suffix tree over words.
 
-A text is its words, each followed by a space, the last one by an end mark. The tree holds
-the contexts, of different lengths, after which the next byte is distributed otherwise than
-after the next shorter context. Every byte is scored in the longest context the tree has.
-Word counts of the same corpus give a unigram baseline.
+The tree holds contexts of different lengths: runs of words after which the next word is
+distributed otherwise than after the next shorter run. Each word of a text is scored in the
+longest context that the tree has for what stands before it. Words outside the training
+texts share one probability, that of meeting a new word.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -21,240 +21,267 @@ from pyspark.sql import functions as F
 
 from reqlens.llm.common import checkpointed, text_batches
 
-DEPTH = 5  # bytes in the longest context
-MIN_SHARE = 1e-4  # of all bytes that follow a context; bounds each length to 10,000 contexts
-MIN_GAIN = 30.0  # nats that a context saves over the next shorter one, on its own bytes
-PRIOR = 4.0  # weight of the shorter context's distribution, in bytes
-FREQUENT_WORDS = 200_000  # whose counts every executor gets; rarer words are joined
+DEPTH = 2  # words in the longest context
+MIN_SHARE = 1e-4  # of all tokens that follow a context; bounds each length to 10,000 contexts
+MIN_PAIR_SHARE = 1e-6  # of all tokens, for a context with its next word; bounds those to a million
+MIN_GAIN = 10.0  # nats that a context saves over the next shorter one, on the words behind it
+PRIOR = 5.0  # weight of the shorter context's distribution, in words
+FREQUENT_WORDS = 500_000  # whose counts every executor gets; rarer words are joined
 
-END = b"\n"
+END = b"\n"  # a token behind the last word; no word holds it
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A to Z in lower case."""
-    return (text or "").encode().lower().split()
+def tokens_of(text: str | None) -> list[bytes]:
+    """Words between ASCII white space, with A to Z in lower case, and the end."""
+    return [*(text or "").encode().lower().split(), END]
 
 
-def gram_codes(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ``DEPTH`` before it, as one number, and each document's bytes."""
-    streams = [b" ".join(words) + END for words in documents]
-    lengths = np.array([len(s) for s in streams])
-    # the end of the text before stands in front of each document
-    data = np.frombuffer(b"".join(END * DEPTH + s for s in streams), np.uint8).astype(np.uint64)
-    codes = np.zeros(len(data) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        codes = (codes << np.uint64(8)) | data[k : len(data) - DEPTH + k]
-    starts = np.cumsum(lengths + DEPTH) - lengths - DEPTH
-    own = np.zeros(len(codes) + 1, np.int64)
-    own[starts] += 1
-    own[np.minimum(starts + lengths, len(codes))] -= 1
-    return codes[np.cumsum(own[:-1]) > 0], lengths
+def word_hash(word: bytes) -> int:
+    return int(np.uint64(xxhash.xxh64_intdigest(word)).astype(np.int64))
 
 
-def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.concatenate([c for c, _ in found])
-    order = np.argsort(codes, kind="stable")
-    codes, counts = codes[order], np.concatenate([n for _, n in found])[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    return codes[first], np.add.reduceat(counts, first)
+def _numbered(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct tokens, each token as a number in them, and where texts start."""
+    numbers: dict[bytes, int] = {}
+    sizes, ids = [], []
+    for text in texts:
+        tokens = tokens_of(text)
+        sizes.append(len(tokens))
+        ids += [numbers.setdefault(t, len(numbers)) for t in tokens]
+    hashes = np.fromiter((xxhash.xxh64_intdigest(t) for t in numbers), np.uint64, len(numbers)).view(np.int64)
+    return hashes, np.array(ids, np.int64), np.cumsum([0, *sizes])[:-1]
 
 
-def count_symbols(docs: DataFrame, text: str) -> DataFrame:
-    """Counts over all of ``docs`` of words (by hash) and of bytes with their contexts.
+def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of ``values`` in an ascending array, -1 where they are missing."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[place] == values, place, -1)
 
-    Rows: ``word`` (whether the code is a word's hash), ``code``, ``count``.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter = Counter()
-        grams: list[tuple[np.ndarray, np.ndarray]] = []
+@dataclass
+class Level:
+    """Contexts of one length, ascending by ``keys``, and what follows them."""
 
-        def rows(is_word: bool, codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for i in range(0, len(codes), 100_000):
-                part = codes[i : i + 100_000].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), is_word)), pa.array(part), pa.array(counts[i : i + 100_000])], ["word", "code", "count"]
-                )
+    keys: np.ndarray  # number of the shorter context and, before it, the word's number
+    kept: np.ndarray  # whether the tree has the context
+    rest: np.ndarray  # log10 factor on the shorter context's probability, for words not in ``pairs``
+    pairs: np.ndarray  # context and next word, ascending
+    scores: np.ndarray  # their log10 probabilities
 
-        def word_rows() -> Iterator[pa.RecordBatch]:
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
-            yield from rows(True, hashes, np.fromiter(words.values(), np.int64, len(words)))
-            words.clear()
+
+@dataclass
+class SuffixTree:
+    """``words`` are the hashes of words that occur in contexts, ascending."""
+
+    words: np.ndarray
+    levels: list[Level] = field(default_factory=list)
+
+    def contexts(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """Numbers of the contexts of growing length before each token, -1 where there is none.
+
+        ``symbols`` are the tokens' places in ``words``. What stands before a text is the
+        end of another one.
+        """
+        width, found = len(self.words) + 1, np.zeros(len(symbols), np.int64)
+        end = _find(self.words, np.array([word_hash(END)]))[0]
+        ended = np.full(len(symbols), False)
+        for length in range(1, DEPTH + 1):
+            before = np.concatenate([np.full(min(length, len(symbols)), end), symbols[:-length]])
+            # words beyond an end belong to another text
+            before = np.where(ended, end, before)
+            ended |= before == end
+            key = np.where((found >= 0) & (before >= 0), found * width + before, -1)
+            if length > len(self.levels):
+                yield key
+                return
+            found = _find(self.levels[length - 1].keys, key)
+            yield found
+
+    def scores(self, symbols: np.ndarray, root: np.ndarray) -> np.ndarray:
+        """log10 probabilities of tokens, from those they have without any context."""
+        width = len(self.words) + 1
+        for level, context in zip(self.levels, self.contexts(symbols)):
+            known = (context >= 0) & level.kept[context] if len(level.kept) else np.zeros(len(symbols), bool)
+            if known.any():
+                pair = _find(level.pairs, np.where(known & (symbols >= 0), context * width + symbols, -1))
+                listed = known & (pair >= 0)
+                root = np.where(listed, level.scores[pair] if len(level.scores) else 0, root + np.where(known, level.rest[context], 0))
+        return root
+
+
+def count_words(docs: DataFrame, text: str) -> DataFrame:
+    """How often each token occurs in ``docs``: its hash as ``word``, and ``count``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in counts), np.uint64, len(counts)).view(np.int64)
+            numbers = np.fromiter(counts.values(), np.int64, len(counts))
+            for i in range(0, len(hashes), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[i : i + 100_000]), pa.array(numbers[i : i + 100_000])], ["word", "count"])
+            counts.clear()
 
         for batch in batches:
             for texts in text_batches(batch.column(0)):
-                documents = [words_of(t) for t in texts]
-                for document in documents:
-                    words.update(document)
-                words[END] += len(documents)
-                codes, counts = np.unique(gram_codes(documents)[0], return_counts=True)
-                grams.append((codes, counts))
-                if sum(len(c) for c, _ in grams) > 3_000_000:
-                    grams = [_merged(grams)]
-                    if len(grams[0][0]) > 1_500_000:
-                        yield from rows(False, *grams.pop())
-                if len(words) > 700_000:
-                    yield from word_rows()
-        if grams:
-            yield from rows(False, *_merged(grams))
-        yield from word_rows()
-
-    counted = docs.select(F.col(text)).mapInArrow(count, "word boolean, code long, count long")
-    return counted.groupBy("word", "code").agg(F.sum("count").alias("count"))
+                for value in texts:
+                    counts.update(tokens_of(value))
+                if len(counts) > 700_000:
+                    yield from rows()
+        yield from rows()
 
+    return docs.select(F.col(text)).mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
-@dataclass
-class SuffixTree:
-    """A tree of contexts, read backwards from the byte to be scored.
 
-    ``symbols`` maps bytes to columns. ``steps`` gives the next node for the next earlier
-    byte; nodes from ``len(scores)`` on are stopped: no longer context is known there.
-    ``scores`` holds log10 probabilities.
+def count_followers(docs: DataFrame, text: str, tree: SuffixTree) -> DataFrame:
+    """How often words follow the contexts one word longer than the tree's: ``context``, ``next``, ``count``.
+
+    ``next`` is a place in the tree's words, or their number for all other words.
     """
+    shared, width = docs.sparkSession.sparkContext.broadcast(tree), len(tree.words) + 1
 
-    symbols: np.ndarray
-    steps: np.ndarray
-    scores: np.ndarray
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte of ``gram_codes``."""
-        nodes, width = len(self.scores), self.scores.shape[1]
-        node = np.zeros(len(codes), np.int32)
-        steps = self.steps.ravel()
-        for k in range(1, DEPTH + 1):
-            earlier = self.symbols[((codes >> np.uint64(8 * k)) & np.uint64(255)).astype(np.uint8)]
-            node = steps[node * width + earlier]
-        node = np.where(node >= nodes, node - nodes, node)
-        return self.scores.ravel()[node * width + self.symbols[(codes & np.uint64(255)).astype(np.uint8)]]
-
-
-def build_tree(contexts: pd.DataFrame) -> SuffixTree:
-    """Build the tree from counts: ``depth``, ``context`` (its bytes as a number), ``symbol``, ``count``."""
-    seen = np.unique(contexts.loc[contexts["depth"] == 0, "symbol"].to_numpy(np.int64))
-    symbols = np.full(256, len(seen), np.int32)  # the last column is any single byte never seen
-    symbols[seen] = np.arange(len(seen))
-    width = len(seen) + 1
-    totals = np.zeros(width)
-    root = contexts[contexts["depth"] == 0]
-    np.add.at(totals, symbols[root["symbol"]], root["count"])
-    # unseen bytes share a count of one each
-    distributions = [(totals + 1) / (totals.sum() + 256)]
-    children: list[dict[int, int]] = [{}]
-    node_of = {(0, 0): 0}
-    gains = [np.inf]
-    for depth in range(1, DEPTH + 1):
-        level = contexts[contexts["depth"] == depth].sort_values("context", kind="stable")
-        codes = level["context"].to_numpy(np.int64)
-        columns, counts = symbols[level["symbol"].to_numpy(np.int64)], level["count"].to_numpy(float)
-        edges = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1], [True]])) if len(codes) else [0]
-        for a, b in zip(edges[:-1], edges[1:]):
-            shorter = node_of.get((depth - 1, int(codes[a]) & ((1 << 8 * (depth - 1)) - 1)))
-            if shorter is None:
-                continue
-            base = distributions[shorter]
-            own, n = columns[a:b], counts[a:b]
-            gain = float((n * np.log(n / n.sum() / base[own])).sum())
-            distribution = PRIOR * base
-            distribution[own] += n
-            children[shorter][int(codes[a]) >> 8 * (depth - 1)] = len(children)
-            node_of[depth, int(codes[a])] = len(children)
-            children.append({})
-            distributions.append(distribution / (n.sum() + PRIOR))
-            gains.append(gain)
-    # keep contexts whose distribution diverges from the shorter one's, and what leads to them
-    kept = np.array(gains) >= MIN_GAIN
-    for node in range(len(children) - 1, -1, -1):
-        kept[node] |= any(kept[c] for c in children[node].values())
-    number = np.cumsum(kept) - 1
-    nodes = int(kept.sum())
-    steps = np.tile(np.arange(2 * nodes, dtype=np.int32)[:, None], (1, width))
-    steps[:nodes] += nodes
-    for node in np.flatnonzero(kept):
-        for byte, child in children[node].items():
-            if kept[child]:
-                steps[number[node], symbols[byte]] = number[child]
-    return SuffixTree(symbols, steps, np.log10(np.array(distributions)[kept]).astype(np.float32))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            found: list[np.ndarray] = []
+            for texts in text_batches(batch.column(0)):
+                hashes, ids, _ = _numbered(texts)
+                symbols = _find(known.words, hashes)[ids]
+                *_, context = known.contexts(symbols)
+                inside = context >= 0
+                found.append(context[inside] * width + np.where(symbols[inside] >= 0, symbols[inside], width - 1))
+            codes, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.int64),) * 2
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes // width), pa.array(codes % width), pa.array(counts.astype(np.int64))], ["context", "next", "count"]
+            )
+
+    counted = docs.select(F.col(text)).mapInArrow(count, "context long, next long, count long")
+    return counted.groupBy("context", "next").agg(F.sum("count").alias("count"))
+
+
+def grown(tree: SuffixTree, followers: pd.DataFrame, totals: pd.DataFrame, root: np.ndarray) -> SuffixTree:
+    """The tree with contexts one word longer, kept where their next words diverge.
+
+    ``root`` holds the probabilities of the tree's words without a context.
+    """
+    width = len(tree.words) + 1
+    totals = totals.sort_values("context")
+    keys, sums = totals["context"].to_numpy(np.int64), totals["total"].to_numpy(float)
+    followers = followers[followers["next"] < width - 1].sort_values(["context", "next"])
+    own = _find(keys, followers["context"].to_numpy(np.int64))
+    following, counts = followers["next"].to_numpy(np.int64), followers["count"].to_numpy(float)
+    # probabilities of the same words in the next shorter context
+    shorter = np.log10(root[following])
+    parents = keys // width
+    chain = []
+    for level in reversed(tree.levels):
+        chain.append((level, parents))
+        parents = level.keys[parents] // width if len(parents) else parents
+    for level, parent in reversed(chain):
+        pair = _find(level.pairs, parent[own] * width + following)
+        inside = np.where(level.kept[parent[own]], level.rest[parent[own]], 0) if len(own) else 0
+        shorter = np.where((pair >= 0) & level.kept[parent[own]], level.scores[pair] if len(level.scores) else 0, shorter + inside) if len(own) else shorter
+    base = 10.0**shorter
+    listed, mass = np.bincount(own, counts, len(keys)), np.bincount(own, base, len(keys))
+    probability = (counts + PRIOR * base) / (sums[own] + PRIOR)
+    rest = ((sums - listed) / np.maximum(1 - mass, 1e-9) + PRIOR) / (sums + PRIOR)
+    gain = np.bincount(own, counts * np.log(probability / base), len(keys)) + (sums - listed) * np.log(rest)
+    level = Level(keys, gain >= MIN_GAIN, np.log10(rest), own * width + following, np.log10(probability))
+    for shorter_level, parent in chain:  # what leads to a kept context is kept
+        kept = shorter_level.kept.copy()
+        kept[parent[level.kept]] = True
+        shorter_level.kept = kept
+    return SuffixTree(tree.words, [*tree.levels, level])
 
 
 @dataclass
 class WordCounts:
-    """Training counts: of frequent words by ascending hash, of all tokens, of distinct ones."""
+    """Counts of the most frequent training words by ascending hash, and those of all."""
 
     hashes: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
-    end: int
+    new: float  # probability that a token is a new word
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to ``docs``.
 
-    The model learns from every text of ``training``. ``score`` is the tree's log10
-    probability of the text; ``base_score`` sums log10((c+1)/(N+V+1)) over its tokens, for
-    a token's count c, N training tokens and V distinct ones. ``n_known`` counts tokens with
-    c > 0. A null or empty text is its end mark alone. Without training texts every byte
-    and token is equally likely. ``docs`` must have no column of these names.
+    The model learns from every text of ``training``. ``score`` is its log10 probability of
+    the text, in which all words that it has not seen are one. ``base_score`` sums
+    log10((c+1)/(N+V+1)) over the text's tokens, for a token's count c, N training tokens
+    and V distinct ones. ``n_known`` counts tokens with c > 0. A null or empty text is its
+    end alone. Without training texts all words are new and the scores are 0. ``docs`` must
+    have no column of these names.
     """
-    counts = checkpointed(count_symbols(training, text))
-    grams = counts.where("not word").select("code", "count")
-    size = grams.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    level = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    contexts = (
-        grams.select("code", "count", level)
-        .select("depth", F.expr("shiftright(code, 8) & (shiftleft(1L, 8 * depth) - 1)").alias("context"), F.expr("code & 255").alias("symbol"), "count")
-        .groupBy("depth", "context", "symbol").agg(F.sum("count").alias("count"))
+    words = checkpointed(count_words(training, text))
+    tokens, distinct, once = words.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count(F.when(F.col("count") == 1, 1))
+    ).first()
+    frequent = words.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    known = WordCounts(
+        frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64), tokens, distinct, (once + 1) / (tokens + 1)
     )
-    common = contexts.groupBy("depth", "context").agg(F.sum("count").alias("total")).where(F.col("total") >= MIN_SHARE * size)
-    # at most 1 / MIN_SHARE contexts of each length pass, whatever the size of the corpus
-    tree = build_tree(contexts.join(common.drop("total"), ["depth", "context"]).toPandas())
-
-    words = counts.where("word").select("code", "count")
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = words.orderBy(F.desc("count"), "code").limit(FREQUENT_WORDS).toPandas().sort_values("code")
-    end = words.where(F.col("code") == np.uint64(xxhash.xxh64_intdigest(END)).astype(np.int64).item()).first()
-    known = WordCounts(frequent["code"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64), tokens, distinct, end[1] if end else 0)
+    in_contexts = known.counts >= max(2, MIN_SHARE * tokens)
+    tree = SuffixTree(known.hashes[in_contexts])
+    root = (1 - known.new) * known.counts[in_contexts] / max(1, tokens)
+    for _ in range(DEPTH):
+        followers = checkpointed(count_followers(training, text, tree))
+        totals = followers.groupBy("context").agg(F.sum("count").alias("total")).where(F.col("total") >= max(2, MIN_SHARE * tokens))
+        # both are bounded by the least shares, whatever the size of the corpus
+        pairs = followers.where(F.col("count") >= max(2, MIN_PAIR_SHARE * tokens)).join(totals.select("context"), "context")
+        tree = grown(tree, pairs.toPandas(), totals.toPandas(), root)
 
     scorer = _scorer(docs.sparkSession.sparkContext.broadcast((tree, known)))
     scored = checkpointed(docs.withColumn("_scored", scorer(F.col(text))).drop(text)).withColumn("_row", F.monotonically_increasing_id())
     # words outside the frequent ones have few occurrences each, so no key of this join is hot
-    rare = scored.select("_row", F.explode("_scored.rare").alias("code")).join(words, "code")
-    gain = F.log10(F.col("count") + 1.0)
-    rare = rare.groupBy("_row").agg(F.count("*").alias("_known"), F.sum(gain).alias("_gain"))
-    joined = scored.join(rare, "_row", "left")
-    return joined.select(
+    rare = scored.select("_row", F.explode("_scored.rare").alias("word")).join(words, "word")
+    rare = rare.groupBy("_row").agg(
+        F.count("*").alias("_known"),
+        F.sum(F.log10(F.col("count") + 1.0)).alias("_base"),
+        F.sum(F.log10(F.col("count") * F.lit((1 - known.new) / known.new / max(1, tokens)))).alias("_gain"),
+    )
+    nothing = F.lit(0.0)
+    return scored.join(rare, "_row", "left").select(
         *[F.col(f"`{c}`") for c in docs.columns if c != text],
         F.col("_scored.tokens").alias("n_tokens"),
         (F.col("_scored.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("_scored.base") + F.coalesce("_gain", F.lit(0.0))).alias("base_score"),
-        F.col("_scored.score").alias("score"),
+        (F.col("_scored.base") + F.coalesce("_base", nothing)).alias("base_score"),
+        (F.col("_scored.score") + F.coalesce("_gain", nothing)).alias("score"),
     )
 
 
 def _scorer(model):
+    """Scores texts as if words outside the frequent ones were new, and lists those words."""
+
     @F.arrow_udf("tokens long, known long, base double, score double, rare array<long>")
     def score(columns: pa.Array) -> pa.Array:
         tree, known = model.value
-        found: list[tuple] = []
-        for texts in text_batches(columns):
-            documents = [words_of(t) for t in texts]
-            codes, lengths = gram_codes(documents)
-            scores = np.add.reduceat(tree.score(codes).astype(np.float64), np.cumsum(lengths) - lengths)
-            numbers: dict[bytes, int] = {}
-            ids = [[numbers.setdefault(w, len(numbers)) for w in document] for document in documents]
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), np.uint64, len(numbers)).view(np.int64)
-            place = np.minimum(np.searchsorted(known.hashes, hashes), max(0, len(known.hashes) - 1))
-            common = known.hashes[place] == hashes if len(known.hashes) else np.zeros(len(hashes), bool)
-            gains = np.where(common, np.log10(known.counts[place] + 1.0), 0) if len(known.hashes) else np.zeros(len(hashes))
-            unknown = np.log10(known.tokens + known.distinct + 1.0)
-            for own, total in zip(ids, scores):
-                own = np.array(own, np.int64)
-                is_common = common[own]
-                base = gains[own].sum() + np.log10(known.end + 1.0) - (len(own) + 1) * unknown
-                found.append((len(own) + 1, int(is_common.sum()) + (known.end > 0), float(base), float(total), hashes[own[~is_common]]))
+        parts = [_score_batch(tree, known, texts) for texts in text_batches(columns)]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-        columns_ = list(zip(*found)) if found else [()] * len(kinds)
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns_, kinds)], ["tokens", "known", "base", "score", "rare"])
+        fields = [pa.concat_arrays(part) for part in zip(*parts)] if parts else [pa.array([], k) for k in kinds]
+        return pa.StructArray.from_arrays(fields, ["tokens", "known", "base", "score", "rare"])
 
     return score
+
+
+def _score_batch(tree: SuffixTree, known: WordCounts, texts: list[str | None]) -> list[pa.Array]:
+    hashes, ids, starts = _numbered(texts)
+    place = _find(known.hashes, hashes)
+    counts = np.where(place >= 0, known.counts[place] if len(known.counts) else 0, 0)[ids]
+    total = known.tokens + known.distinct + 1.0
+    root = np.log10(np.where(counts > 0, (1 - known.new) * counts / max(1, known.tokens), known.new))
+    scores = tree.scores(_find(tree.words, hashes)[ids], root)
+    rare = counts == 0
+    listed = np.concatenate([[0], np.add.reduceat(rare.astype(np.int64), starts).cumsum()])
+    return [
+        pa.array(np.diff(np.append(starts, len(ids)))),
+        pa.array(np.add.reduceat((~rare).astype(np.int64), starts)),
+        pa.array(np.add.reduceat(np.log10((counts + 1.0) / total), starts)),
+        pa.array(np.add.reduceat(scores, starts)),
+        pa.ListArray.from_arrays(pa.array(listed, pa.int32()), pa.array(hashes[ids][rare])),
+    ]

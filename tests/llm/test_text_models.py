@@ -72,7 +72,7 @@ def test_likelihoods(spark):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens(r.text))
         expected[r.doc_id, len(tokens(r.text)), sum(w in counts for w in tokens(r.text)), total, round(base, 4)] += 1
     assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == expected
-    assert all(r.score < 0 for r in found)
+    assert all(r.score <= 0 for r in found)
     held_out = [r for r in found if r.doc_id % 3]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
@@ -81,7 +81,7 @@ def test_likelihoods_without_training(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_texts(docs, docs.limit(0)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
-    assert row.score == pytest.approx(4 * math.log10(1 / 256), abs=1e-4)
+    assert row.score == 0.0
 
 
 # made-up pages
