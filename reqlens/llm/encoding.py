@@ -20,7 +20,7 @@ WORDS = re.compile(f"[^{SPACE}]+")
 # str.split() takes these for white space, the Unicode property does not
 SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 
-MAX_PIECES = 400_000  # pieces that one process remembers
+MAX_PIECES = 900_000  # pieces that one process remembers
 MAX_PIECE_CHARS = 64  # longer pieces are rare and not remembered
 
 
@@ -60,8 +60,8 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Encode the pieces not known yet; returns the ids of all of them."""
-        if len(self.known) > MAX_PIECES:
-            self.known = {}
+        if len(self.known) > MAX_PIECES:  # what these texts use is likely to come again
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         new = [p for p in pieces if p not in self.known]
         found = self.known if len(new) < MAX_PIECES else dict(self.known)
         for start in range(0, len(new), 1000):
