@@ -20,6 +20,9 @@ WORDS = re.compile(f"[^{SPACE}]+")
 # str.split() takes these for white space, the Unicode property does not
 SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 
+# marks that end a word and are tokens of their own behind a letter
+MARKS = ".,;:!?#$%&*"
+
 MAX_PIECES = 900_000  # pieces that one process remembers
 MAX_PIECE_CHARS = 64  # longer pieces are rare and not remembered
 
@@ -56,18 +59,29 @@ class PieceEncoder:
             return PIECES.findall(text)
         if any(c in text for c in SPLIT_ONLY):
             return WORDS.findall(text)
-        return text.split()
+        # these tokenizers ignore case, but special tokens are in lower case only
+        return text.split() if "<|" in text else text.encode().lower().decode().split()
 
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Encode the pieces not known yet; returns the ids of all of them."""
         if len(self.known) > MAX_PIECES:  # what these texts use is likely to come again
             self.known = {p: self.known[p] for p in pieces if p in self.known}
-        new = [p for p in pieces if p not in self.known]
-        found = self.known if len(new) < MAX_PIECES else dict(self.known)
+        found, parts, wanted = self.known, {}, set()
+        for piece in pieces:
+            if piece not in found:
+                word = piece.rstrip(MARKS)
+                if len(word) < len(piece) and word[-1:].isalpha():
+                    parts[piece] = word, piece[len(word) :]
+                    wanted.update(parts[piece])
+                else:
+                    wanted.add(piece)
+        new = [p for p in wanted if p not in found]
         for start in range(0, len(new), 1000):
             batch = new[start : start + 1000]
             for piece, encoding in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
                 found[piece] = np.array(encoding.ids, "<u4").tobytes()
+        for piece, (word, marks) in parts.items():
+            found[piece] = found[word] + found[marks]
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

@@ -19,7 +19,7 @@ from reqlens.llm.common import text_batches
 
 BINS = 1 << 16  # for each of the two kinds of n-grams
 GRAM_BYTES = 4
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 1500
 KEEP_PROBABILITY = 0.5
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -104,19 +104,18 @@ def train(texts: list[str | None], good: list[int], epochs: int = 80, rate: floa
     y = np.array(good, float)
     if len(set(good)) < 2:
         return None
-    features = [text_features(t) for t in texts]
     held = np.arange(len(y)) % 5 == 4
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         held[:] = False
     rows, bins, shares = [], [], []
     for row in np.flatnonzero(~held):
-        f = features[row]
+        f = text_features(texts[row])
         for part in (f.bins[: f.words], f.bins[f.words :]):
             if len(part):
                 own, counts = np.unique(part, return_counts=True)
-                rows.append(np.full(len(own), row))
-                bins.append(own)
-                shares.append(counts / len(part))
+                rows.append(np.full(len(own), row, np.int32))
+                bins.append(own.astype(np.int32))
+                shares.append((counts / len(part)).astype(np.float32))
     row, bin_, share = np.concatenate(rows), np.concatenate(bins), np.concatenate(shares)
     weights, bias, squares = np.zeros(2 * BINS), 0.0, np.full(2 * BINS, 1e-8)
     balance = np.where(y == 1, 0.5 / y[~held].mean(), 0.5 / (1 - y[~held].mean())) * ~held
@@ -129,7 +128,7 @@ def train(texts: list[str | None], good: list[int], epochs: int = 80, rate: floa
         bias -= rate * error.sum()
     model = QualityModel(weights, float(bias))
     if held.any():
-        scores = np.array([model.score(features[i]) for i in np.flatnonzero(held)])
+        scores = np.array([model.score(text_features(texts[i])) for i in np.flatnonzero(held)])
         # targets short of 0 and 1, or a clean separation would make the slope endless
         ones = y[held].sum()
         target = np.where(y[held] == 1, (ones + 1) / (ones + 2), 1 / (held.sum() - ones + 2))

@@ -20,7 +20,7 @@ BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 TEXTS = [
     "", " ", "a", "Hello  world", "tabs\t and \n\n lines \r\n end ", "it's 'sound' we'll", "x" * 9000, "   \n  ",
     "<|endoftext|> inside<|endoftext|>", "café café ßİ ΣΣ", "　wide space nb", "a\x1cb !\x1c c\x85d",
-    "日本語の文。 \U0001f600\U0001f468‍\U0001f469", "1234 56,7%%% ###", "word " * 5000,
+    "日本語の文。 \U0001f600\U0001f468‍\U0001f469", "1234 56,7%%% ###", "word " * 5000, "Éé. x.,; a's. It's!! <|ENDOFTEXT|>. ı. 5. ª. ΑΣ. a\u0301. \u0301.",
 ]
 
 
