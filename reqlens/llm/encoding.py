@@ -53,6 +53,17 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.words_only = words_only
         self.known: dict[str, bytes] = {}
+        samples = ["word", "the"] if words_only else ["word", " the", "The"]
+        expected = [e.ids for e in self.tokenizer.encode_batch(samples, add_special_tokens=False)]
+        self.has_plain_words = [self.plain_ids(w) for w in samples] == expected
+
+    def plain_ids(self, piece: str) -> list[int] | None:
+        """Ids of a piece of ASCII letters, which only the merges change; None for other pieces."""
+        word = piece[1:] if piece[:1] == " " else piece
+        if not (word.isascii() and word.isalpha() and (word.islower() or not self.words_only)):
+            return None
+        # byte-level vocabularies write a space as this letter
+        return [t.id for t in self.tokenizer.model.tokenize(word if word is piece else "\u0120" + word)]
 
     def pieces(self, text: str) -> list[str]:
         if not self.words_only:
@@ -75,7 +86,14 @@ class PieceEncoder:
                     wanted.update(parts[piece])
                 else:
                     wanted.add(piece)
-        new = [p for p in wanted if p not in found]
+        new = []
+        for piece in wanted:
+            if piece not in found:
+                ids = self.plain_ids(piece) if self.has_plain_words else None
+                if ids is None:
+                    new.append(piece)
+                else:
+                    found[piece] = np.array(ids, "<u4").tobytes()
         for start in range(0, len(new), 1000):
             batch = new[start : start + 1000]
             for piece, encoding in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
