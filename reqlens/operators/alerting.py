@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reqlens.config import DEFAULT_AS_OF
 from reqlens.functions import measures as M
-from reqlens.functions.times import ntz
+from reqlens.functions.times import elapsed_micros, ntz
 
 WINDOW = dt.timedelta(minutes=60)
 COOLDOWN = dt.timedelta(minutes=10)
@@ -143,7 +143,7 @@ def alert_history_replay(
     step_us = step_s * 1_000_000
     # floor division of the microseconds since origin, shifted so the dividend is positive
     slot = F.call_function(
-        "div", F.timestamp_diff("MICROSECOND", ntz(origin), F.col("timestamp")) + F.lit(width * step_us), F.lit(step_us)
+        "div", elapsed_micros(ntz(origin), F.col("timestamp")) + F.lit(width * step_us), F.lit(step_us)
     ) - F.lit(width)
     in_span = (F.col("timestamp") >= ntz(origin - WINDOW + STEP)) & (F.col("timestamp") < ntz(end))
     slot_sums = M.aggregate_requests(logs.where(in_span), slot.alias("slot"), sums=("n", "ms", "n_err", "n_sla"))

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqlens.config import SLA_MS
+from reqlens.functions.times import minute_text
 
 
 def minute_bucket(ts: str = "timestamp"):
     """The request minute as text, ``yyyy-MM-dd HH:mm:00``."""
-    return F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:00")
+    return minute_text(F.col(ts))
 
 
 def _flag(cond):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reqlens.config import DEFAULT_AS_OF
 from reqlens.functions import measures as M
 from reqlens.functions.exact import ms_to_seconds, pct, round_ratio
-from reqlens.functions.times import ntz
+from reqlens.functions.times import elapsed_whole, ntz
 from reqlens.operators.clean import minute_bucket
 
 
@@ -287,7 +287,7 @@ def rejection_actions(rejected: DataFrame) -> DataFrame:
 
 def etl_delay_status(runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     last = runs.agg(F.max("load_time").alias("last_etl_run_time"))
-    delay = F.timestamp_diff("MINUTE", F.col("last_etl_run_time"), ntz(as_of))
+    delay = elapsed_whole(60_000_000, F.col("last_etl_run_time"), ntz(as_of))
     status = (
         F.when(F.col("last_etl_run_time").isNull(), F.struct(F.lit("NO_RUN_HISTORY").alias("s"), F.lit("Run simulator/ETL to generate fresh data").alias("f")))
         .when(delay <= 15, F.struct(F.lit("HEALTHY").alias("s"), F.lit("No action needed").alias("f")))
@@ -314,5 +314,5 @@ def etl_run_quality(runs: DataFrame) -> DataFrame:
 
 
 def etl_freshness(runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    seconds = F.timestamp_diff("SECOND", F.max("load_time"), ntz(as_of))
+    seconds = elapsed_whole(1_000_000, F.max("load_time"), ntz(as_of))
     return runs.agg(round_ratio(seconds, F.lit(60), 2).alias("minutes_since_last_load"))

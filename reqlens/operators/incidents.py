@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqlens.functions import measures as M
+from reqlens.functions.times import elapsed_whole, minute_text
 
 
 def time_bucket(minutes: int, ts: str = "timestamp") -> Column:
     """The start of ``ts``'s bucket as text ``yyyy-MM-dd HH:mm:00``; ``minutes`` divides 60."""
     if 60 % minutes:
         raise ValueError("bucket minutes must divide 60")
-    floored = F.floor(F.minute(ts) / minutes) * minutes
-    return F.concat(F.date_format(ts, "yyyy-MM-dd HH:"), F.lpad(floored.cast("string"), 2, "0"), F.lit(":00"))
+    text = F.col(ts).cast("string")
+    floored = F.floor(F.substring(text, 15, 2).cast("int") / minutes) * minutes
+    return F.concat(F.substring(text, 1, 14), F.lpad(floored.cast("string"), 2, "0"), F.lit(":00"))
 
 
 def incident_windows(
@@ -45,7 +47,7 @@ def incident_windows(
     ).withColumn("t", F.col("bucket").cast("timestamp_ntz"))
     # one row per degraded bucket: bounded by the period's length, not by traffic
     order = Window.orderBy("t")
-    gap = F.timestamp_diff("MINUTE", F.lag("t").over(order), F.col("t"))
+    gap = elapsed_whole(60_000_000, F.lag("t").over(order), F.col("t"))
     marked = degraded.withColumn("new", F.coalesce(gap > max_gap_minutes, F.lit(True)))
     numbered = marked.withColumn(
         "incident", F.sum(F.col("new").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
@@ -59,8 +61,8 @@ def incident_windows(
             F.max(F.struct((F.col("n_err") / F.col("n")).alias("r"), F.col("bucket"))).alias("peak"),
         )
         .select(
-            F.date_format("first_t", "yyyy-MM-dd HH:mm:00").alias("window_start"),
-            F.date_format(F.timestamp_add("MINUTE", F.lit(bucket_minutes), F.col("last_t")), "yyyy-MM-dd HH:mm:00")
+            minute_text(F.col("first_t")).alias("window_start"),
+            minute_text(F.col("last_t") + F.expr(f"interval {bucket_minutes} minutes"))
             .alias("window_end"),
             "degraded_buckets", M.total_requests(),
             F.col("n_err").cast("long").alias("error_requests"),

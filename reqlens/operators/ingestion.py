@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reqlens.functions.times import elapsed_whole
 from reqlens.functions import measures as M
 from reqlens.functions.exact import pct, round_ratio
 
@@ -45,7 +46,8 @@ def client_traffic_summary(logs: DataFrame) -> DataFrame:
 def _row_hashes() -> list:
     """Two independent hashes of a row's content, as exact decimals so their sums never
     overflow."""
-    cols = [F.col(c) for c in CONTENT]
+    # hashes skip nulls, so where a null stands counts too
+    cols = [x for c in CONTENT for x in (F.col(c), F.col(c).isNull())]
     return [F.xxhash64(*cols).cast("decimal(20,0)"), F.hash(*cols).cast("decimal(20,0)")]
 
 
@@ -83,12 +85,13 @@ def ingestion_lateness(logs: DataFrame, late_after_hours: int = 24) -> DataFrame
     """Per load run (null for rows loaded outside a run): rows, rows logged more than
     ``late_after_hours`` before their load, rows dated after their load, and the largest
     lag in hours."""
-    lag_s = F.timestamp_diff("SECOND", F.col("timestamp"), F.col("ingested_at"))
+    lag_s = elapsed_whole(1_000_000, F.col("timestamp"), F.col("ingested_at"))
+    late = F.col("ingested_at") > F.col("timestamp") + F.expr(f"interval {int(late_after_hours)} hours")
     return (
         logs.groupBy(F.col("etl_run_id").alias("run_id"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("total_rows"),
-            F.count_if(lag_s > late_after_hours * 3600).cast("long").alias("late_rows"),
+            F.count_if(late).cast("long").alias("late_rows"),
             F.count_if(F.col("timestamp") > F.col("ingested_at")).cast("long").alias("future_rows"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max(lag_s).alias("max_lag_s"),

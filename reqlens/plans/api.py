@@ -29,13 +29,13 @@ def read_api_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.col("file_name").alias("delivery"), F.col("line_no").alias("seq"), F.col("line").alias("body"))
 
 
-def api_log_ingest(store: LogStore, requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, batch: str = "api") -> DataFrame:
+def api_log_ingest(store: LogStore, requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Load every delivery of ``requests`` as one run and commit; one result row per delivery."""
     lines = requests.select(
         F.col("delivery").alias("file_name"), F.col("seq").cast("long").alias("line_no"), F.col("body").alias("line")
     )
     tx = store.begin()
-    result = load_files(tx, lines, as_of, batch=batch, source_type="api", json_bodies=True)
+    result = load_files(tx, lines, as_of, source_type="api", json_bodies=True)
     tx.commit("api_log_ingest", {"as_of": as_of.isoformat(), "files_loaded": result.files_loaded,
                                  "rows_inserted": result.rows_inserted, "rows_rejected": result.rows_rejected})
     return load_result_rows(store, result.runs).withColumnRenamed("file_name", "delivery")

@@ -226,7 +226,7 @@ def daily_operations_run(store: LogStore, log_lines: DataFrame, as_of: dt.dateti
     cycle commits once at the end: a failed step raises and leaves no writes at all.
     """
     tx = store.begin()
-    load = load_files(tx, log_lines, as_of, batch="daily")
+    load = load_files(tx, log_lines, as_of)
     retention = retention_step(tx, as_of)
     health = health_step(tx, as_of)
     feeds = feeds_step(tx)

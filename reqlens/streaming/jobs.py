@@ -61,16 +61,21 @@ def start_minute_traffic(
 ) -> StreamingQuery:
     """Keep per-minute traffic current in ``store`` while ``logs`` (a stream) arrives.
 
-    Update mode emits the new totals of each minute a micro-batch touched; they are
+    A new checkpoint reads the stream's source from its beginning, so its first micro-batch
+    replaces what an earlier checkpoint had counted. Update mode emits the new totals of each minute a micro-batch touched; they are
     appended with the batch id, and readers take each minute's latest totals.
     """
 
+    progress = f"{stream}|{checkpoint}"  # batch numbers start anew with each checkpoint
+
     def write(batch: DataFrame, batch_id: int) -> None:
         tx = store.begin()
-        if tx.stream_batch(stream) >= batch_id:
+        last = tx.stream_batch(progress)
+        if last >= batch_id:
             return
-        tx.append(MINUTE_TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        tx.set_stream_batch(stream, batch_id)
+        write_table = tx.append if last >= 0 else tx.replace
+        write_table(MINUTE_TABLE, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        tx.set_stream_batch(progress, batch_id)
         tx.commit(f"stream:{stream}", {"batch_id": batch_id})
 
     writer = (
@@ -114,18 +119,20 @@ def start_log_ingest(
 ) -> StreamingQuery:
     """Load landing files as they arrive: each file is one run, as in a batch load.
 
-    Each landing file must arrive whole, in one source file, and at most once per name.
-    Run ids derive from the stream name and the file name, and ``load_time`` is when its
+    Each landing file must arrive whole, in one micro-batch; more lines of a loaded file
+    stop the stream with an error. Files that any job has loaded are skipped. ``load_time`` is when its
     micro-batch was processed.
     """
 
+    progress = f"{stream}|{checkpoint}"  # batch numbers start anew with each checkpoint
+
     def write(batch: DataFrame, batch_id: int) -> None:
         tx = store.begin()
-        if tx.stream_batch(stream) >= batch_id:
+        if tx.stream_batch(progress) >= batch_id:
             return
         now = dt.datetime.now().replace(microsecond=0)
-        result = load_files(tx, batch, now, batch=stream, run_key=f"stream|{stream}")
-        tx.set_stream_batch(stream, batch_id)
+        result = load_files(tx, batch, now)
+        tx.set_stream_batch(progress, batch_id)
         tx.commit(f"stream:{stream}", {"batch_id": batch_id, "files_loaded": result.files_loaded})
 
     writer = log_lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
