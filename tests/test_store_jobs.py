@@ -259,3 +259,24 @@ def test_daily_cycle_rerun_changes_nothing(spark, scratch_dir):
     assert (again.files_loaded, again.rows_inserted, again.archived_rows, again.deleted_rows, again.alerts_inserted) == (0, 0, 0, 0, 0)
     assert again.feeds_refreshed == 6
     assert store.table("system_logs").count() == rows_before
+
+
+def test_a_file_loads_once_whatever_job_loads_it(spark, scratch_dir):
+    store = _store(spark, scratch_dir)
+    lines = _lines(spark, {"in/a.csv": [GOOD]})
+    ingest.csv_log_load(store, lines, AS_OF)
+    ingest.csv_log_load(store, lines, AS_OF + dt.timedelta(days=1))
+    assert store.table("system_logs").count() == 1
+    ingest.csv_log_load(store, _lines(spark, {"in/a-resent.csv": [GOOD]}), AS_OF)
+    assert store.table("system_logs").count() == 2
+    with pytest.raises(ValueError, match="in/a.csv"):
+        ingest.csv_log_load(store, _lines(spark, {"in/a.csv": [GOOD, SLOW]}), AS_OF)
+
+
+def test_bulk_reload_keeps_feeds(spark, scratch_dir):
+    store = _store(spark, scratch_dir)
+    tx = store.begin()
+    tx.replace("feed_kpi_summary", spark.range(1))
+    tx.commit("feeds")
+    ingest.bulk_log_reload(store, _lines(spark, {"in/a.csv": [GOOD]}), AS_OF)
+    assert store.table("feed_kpi_summary").count() == 1 and store.table("system_logs").count() == 1

@@ -110,3 +110,19 @@ def test_log_ingest_loads_each_file_once(spark, scratch_dir):
     rcols = ["line_number", "reason", "raw_payload"]
     assert as_multiset(spark_rows(store.table("rejected_logs").select(rcols))) == as_multiset(
         spark_rows(batch_store.table("rejected_logs").select(rcols)))
+
+
+def test_a_new_checkpoint_loses_and_repeats_nothing(spark, scratch_dir):
+    landing, logs = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "logs")
+    os.makedirs(landing)
+    os.makedirs(logs)
+    store = LogStore.create(spark, os.path.join(scratch_dir, "store"))
+    rows = _log_rows(random.Random(4), 60, 1)
+    for number in (1, 2):
+        checkpoint = os.path.join(scratch_dir, f"ck{number}")
+        _write_lines(landing, f"f{number}.parquet", f"in/f{number}.csv", LINES[:number])
+        jobs.start_log_ingest(store, jobs.file_stream(spark, landing, LOG_LINES), checkpoint + "-lines").awaitTermination()
+        _write_logs(logs, f"{number}.parquet", rows[30 * (number - 1) : 30 * number])
+        jobs.start_minute_traffic(store, jobs.file_stream(spark, logs, SYSTEM_LOGS), checkpoint).awaitTermination()
+    assert store.table("system_logs").count() == 3
+    assert as_multiset(spark_rows(jobs.current_minute_traffic(store))) == as_multiset(spark_rows(_batch_minutes(spark, rows)))
