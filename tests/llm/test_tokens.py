@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import random
 import zlib
@@ -68,7 +69,24 @@ def test_columns_round_trip(spark, libraries):
         assert row.n == len(ids)
 
 
-def test_plan_is_gapless_and_close_to_full():
+def sequences_of_best_fit(counts: dict[int, int], capacity: int) -> int:
+    """Best fit item by item, longest first."""
+    rooms: list[int] = []
+    for length in sorted(counts, reverse=True):
+        for _ in range(counts[length]):
+            place = bisect.bisect_left(rooms, length)
+            bisect.insort(rooms, (rooms.pop(place) if place < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_plan_equals_best_fit_item_by_item(seed):
+    draw = random.Random(seed)
+    counts = {n: draw.randrange(1, 40) for n in draw.sample(range(1, 101), 60)}
+    assert plan_slots(counts, 100).total == sequences_of_best_fit(counts, 100)
+
+
+def test_plan_is_gapless_and_complete():
     draw = random.Random(5)
     counts = {n: draw.randrange(1, 40) for n in draw.sample(range(1, 101), 60)}
     plan = plan_slots(counts, 100)
@@ -90,7 +108,6 @@ def test_plan_is_gapless_and_close_to_full():
         assert end <= 100
     total = sum(n * c for n, c in counts.items())
     assert sum(n for items in used.values() for _, n in items) == total
-    assert plan.total <= 1.03 * total / 100 + 1
 
 
 def test_packed_documents(spark, libraries):
