@@ -9,10 +9,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
+MAX_WORDS = 100_000  # words that one process remembers; common ones are soon back
+
+_known_words: dict[str | bytes, int] = {}
 
 
 def text_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[list[str | None]]:
@@ -26,6 +30,15 @@ def text_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[list
         start = stop
 
 
+def word_hashes(words: list[str] | list[bytes]) -> np.ndarray:
+    """A 64-bit hash for each word; a process remembers those of recent words."""
+    if len(_known_words) > MAX_WORDS:
+        _known_words.clear()
+    for word in set(words).difference(_known_words):
+        _known_words[word] = xxhash.xxh64_intdigest(word)
+    return np.array([_known_words[w] for w in words], np.uint64)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder and read from there.
 

@@ -23,7 +23,7 @@ SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 # marks that end a word and are tokens of their own behind a letter
 MARKS = ".,;:!?#$%&*"
 
-MAX_PIECES = 500_000  # pieces that one process remembers
+MAX_PIECES = 100_000  # pieces that one process remembers
 MAX_PIECE_CHARS = 64  # longer pieces are rare and not remembered
 
 

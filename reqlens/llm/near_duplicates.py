@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import checkpointed, group_starts, row_key, text_batches, whole_groups
+from reqlens.llm.common import checkpointed, group_starts, row_key, text_batches, whole_groups, word_hashes
 
 NGRAM_WORDS = 5
 SIMILARITY = 0.8
@@ -34,7 +34,6 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 31, TREES * LEVELS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, TREES * LEVELS, np.uint32)
-_known_words: dict[str, int] = {}
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -53,16 +52,10 @@ def ngrams(text: str | None) -> np.ndarray:
 
     A shorter text is one run; a text without words has none.
     """
-    global _known_words
     words = _WORD.findall(text.lower()) if text else []
     if not words:
         return np.zeros(0, np.uint64)
-    if len(_known_words) > 500_000:
-        _known_words = {}
-    known = _known_words
-    for word in set(words).difference(known):
-        known[word] = xxhash.xxh64_intdigest(word)
-    hashes = np.array([known[w] for w in words], np.uint64)
+    hashes = word_hashes(words)
     count = max(1, len(hashes) - NGRAM_WORDS + 1)
     runs = np.zeros(count, np.uint64)
     for k in range(min(NGRAM_WORDS, len(hashes))):

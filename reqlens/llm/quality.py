@@ -11,11 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import text_batches
+from reqlens.llm.common import text_batches, word_hashes
 
 BINS = 1 << 16  # for each of the two kinds of n-grams
 GRAM_BYTES = 4
@@ -27,18 +26,6 @@ MAX_REPEAT_PERCENT = 50
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 _SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_known_words: dict[bytes, int] = {}
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash for each word; a process remembers those of common words."""
-    global _known_words
-    if len(_known_words) > 500_000:
-        _known_words = {}
-    known = _known_words
-    for word in set(words).difference(known):
-        known[word] = xxhash.xxh64_intdigest(word)
-    return np.array([known[w] for w in words], np.uint64)
 
 
 @dataclass
