@@ -23,7 +23,8 @@ SPLIT_ONLY = "\x1c\x1d\x1e\x1f"
 # marks that end a word and are tokens of their own behind a letter
 MARKS = ".,;:!?#$%&*"
 
-MAX_PIECES = 100_000  # pieces that one process remembers
+MAX_PIECES = 500_000  # pieces that one process remembers
+MAX_PLAIN_WORDS = 100_000  # the same where pieces are plain words, which are quick to encode again
 MAX_PIECE_CHARS = 64  # longer pieces are rare and not remembered
 
 
@@ -52,6 +53,7 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words_only = words_only
+        self.max_known = MAX_PLAIN_WORDS if words_only else MAX_PIECES
         self.known: dict[str, bytes] = {}
         samples = ["word", "the"] if words_only else ["word", " the", "The"]
         expected = [e.ids for e in self.tokenizer.encode_batch(samples, add_special_tokens=False)]
@@ -75,7 +77,7 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Encode the pieces not known yet; returns the ids of all of them."""
-        if len(self.known) > MAX_PIECES:  # what these texts use is likely to come again
+        if len(self.known) > self.max_known:  # what these texts use is likely to come again
             self.known = {p: self.known[p] for p in pieces if p in self.known}
         found, parts, wanted = self.known, {}, set()
         for piece in pieces:
