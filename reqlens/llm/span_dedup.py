@@ -8,6 +8,7 @@ run occurs first.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,32 @@ from pyspark.sql import functions as F
 from reqlens.llm.common import free_name, row_key, text_batches
 
 SENTENCES = 3  # consecutive sentences in a run
-MIN_WORDS = 12  # shorter runs ("Yes. No. Why?") repeat by chance
-MAX_SENTENCE_WORDS = 16  # longer sentences count as several
+MIN_WORDS = 12  # runs of short sentences ("Yes. No. Why?") go on until they have so many
+LONG_SENTENCE = 8  # words; longer sentences are cut into pieces that count as sentences
+PIECE_WORDS = 4, 16  # at least and at most, in such a piece
 
 _END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
+_FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(r"\s*\S+\s*")
 
 
+def pieces(sentence: str) -> list[str]:
+    """A sentence in pieces; only a long one is cut, behind words chosen by their hash.
+
+    A passage is so cut alike in all places, whatever stands before it.
+    """
+    if sentence.count(" ") < LONG_SENTENCE:
+        return [sentence]
+    least, most = PIECE_WORDS
+    found, start, words = [], 0, 0
+    for match in _WORD.finditer(sentence):
+        words += 1
+        if words == most or words >= least and zlib.crc32(match[0].strip().lower().encode()) % 3 == 0:
+            found.append(sentence[start : match.end()])
+            start, words = match.end(), 0
+    return [*found, sentence[start:]] if start < len(sentence) else found
+
+
 def sentences(text: str) -> list[str]:
     """Cut a text into sentences; joined, they are the text."""
     ends = [m.end() for m in _END.finditer(text)]
@@ -32,29 +52,33 @@ def sentences(text: str) -> list[str]:
     for end in [*ends, len(text)]:
         sentence = text[start:end]
         start = end
-        if not sentence:
-            continue
-        if sentence.count(" ") >= MAX_SENTENCE_WORDS:
-            words = _WORD.findall(sentence)
-            found += ["".join(words[i : i + MAX_SENTENCE_WORDS]) for i in range(0, len(words), MAX_SENTENCE_WORDS)] or [sentence]
-        else:
+        if sentence:
             found.append(sentence)
     return found
 
 
+def run_ends(counts: list[int]) -> np.ndarray:
+    """Where the run that starts at each sentence ends, from the sentences' numbers of words.
+
+    The last sentences, behind which the text is too short for a run, have none.
+    """
+    before = np.concatenate([[0], np.cumsum(counts)])
+    ends = np.maximum(np.arange(len(counts)) + SENTENCES, np.searchsorted(before, before[:-1] + MIN_WORDS))
+    return ends[ends <= len(counts)]
+
+
 def run_hashes(text: str) -> np.ndarray:
-    """A hash for the run that starts at each sentence, 0 for runs that are too short."""
-    words = [s.lower().split() for s in sentences(text)]
-    if len(words) < SENTENCES:
+    """A hash for the run that starts at each sentence."""
+    words = [p.lower().split() for s in sentences(text) for p in pieces(s)]
+    ends = run_ends([len(w) for w in words])
+    if not len(ends):
         return np.zeros(0, np.int64)
-    counts = np.array([len(w) for w in words])
     hashes = np.array([xxhash.xxh64_intdigest(" ".join(w)) for w in words], np.uint64)
-    runs, total = np.zeros(len(words) - SENTENCES + 1, np.uint64), np.zeros(len(words) - SENTENCES + 1, np.int64)
-    for k in range(SENTENCES):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(runs)]
-        runs ^= runs >> np.uint64(29)
-        total += counts[k : k + len(runs)]
-    return np.where(total >= MIN_WORDS, runs | np.uint64(1), np.uint64(0)).view(np.int64)
+    # a run is the sum of its hashes, each times the factor's power of its place in the run
+    up, down = (np.cumprod(np.array([1] + [f] * len(words), np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1])])
+    runs = (sums[ends] - sums[: len(ends)]) * down[: len(ends)]
+    return (runs ^ (runs >> np.uint64(29))).view(np.int64)
 
 
 def _runs(texts: pa.Array) -> pa.Array:
@@ -68,28 +92,32 @@ def _without(texts: pa.Array, starts: pa.Array) -> pa.Array:
             kept.append(text)
             removed.append(0)
             continue
-        parts = sentences(text)
-        gone = np.zeros(len(parts), bool)
-        for k in range(SENTENCES):
-            gone[np.array(first) + k] = True
+        cut = [pieces(s) for s in sentences(text)]
+        parts = [p for sentence in cut for p in sentence]
+        sentence_of = np.repeat(np.arange(len(cut)), [len(sentence) for sentence in cut])
+        bounds = np.zeros(len(parts) + 1, np.int64)
+        np.add.at(bounds, first, 1)
+        np.add.at(bounds, run_ends([len(p.split()) for p in parts])[first], -1)
+        gone = np.cumsum(bounds[:-1]) > 0
         kept.append("".join(p for p, g in zip(parts, gone.tolist()) if not g))
-        removed.append(int(gone.sum()))
+        removed.append(len(np.unique(sentence_of[gone])))
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
 
 def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
     """``docs`` with repeated passages removed from ``text``.
 
-    A run of three sentences (12 words or more, compared in lower case and without regard
+    A run of three sentences (more until it has 12 words, compared in lower case and without regard
     to white space) that occurs more than once stays where it occurs first: in the lowest
     id, then the earliest place. Rows equal in id and text are one document and lose the
     same sentences. Null and empty texts stay as they are; a text that is a whole copy
-    becomes empty. ``removed`` names a column for the number of sentences taken out.
+    becomes empty. ``removed`` names a column for the number of sentences that
+    lost text.
     """
     runs, without = F.arrow_udf(_runs, "array<long>"), F.arrow_udf(_without, "text string, removed long")
     key = row_key(id_column, text)
     # rows repeated as a whole have the same places, so they do not repeat each other's runs
-    places = docs.select(*key, F.posexplode(runs(F.col(text))).alias("start", "run")).where("run != 0")
+    places = docs.select(*key, F.posexplode(runs(F.col(text))).alias("start", "run"))
     place = F.struct("id", "text_hash", "start")
     firsts = (
         places.groupBy("run")

@@ -94,3 +94,15 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
         a, b = Counter(one), Counter(other)
         assert abs(found[k] - (a & b).total() / (a | b).total()) < 0.2
     assert found[0] == found[9] == 1.0 and found[10] == 0.0
+
+
+def test_passages_repeat_at_any_place_in_a_sentence(spark):
+    # made up for the test: no sentence ends near the passage, or only sentences of one word
+    passage = " ".join(f"word{i * i}" for i in range(60))
+    short = " ".join(f"Go{i}." for i in range(60))
+    texts = [f"one two three {passage} four", f"five {passage} six seven", f"Yes. No. {short} Why?", f"Well. {short} Now."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = [r.text for r in remove_repeated_spans(docs).orderBy("doc_id").collect()]
+    assert [cut[0], cut[2]] == [texts[0], texts[2]]
+    assert cut[1].startswith("five ") and cut[1].endswith("six seven") and len(cut[1].split()) < 40
+    assert cut[3] == "Well. Now."
