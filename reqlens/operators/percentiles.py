@@ -29,8 +29,14 @@ _BIN_BITS = 10
 
 def exact_percentiles(logs: DataFrame, keys: list[str], value: str = "execution_time") -> DataFrame:
     """Per group of ``keys``: ``total_requests`` and the exact p50, p95, p99 of ``value``."""
-    hist = logs.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
-    hist = hist.withColumn("bin", F.shiftright(F.col(value), _BIN_BITS))
+    return percentiles_of_counts(logs.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")), keys, value)
+
+
+def percentiles_of_counts(hist: DataFrame, keys: list[str], value: str = "execution_time") -> DataFrame:
+    """``exact_percentiles`` of rows already counted: ``hist`` has ``c`` rows per key and value."""
+    # a bin is never null, so that the join below adds no filter to one of its sides and both
+    # read the same shuffled counts
+    hist = hist.withColumn("bin", F.coalesce(F.shiftright(F.col(value), _BIN_BITS), F.lit(-1)))
 
     bins = hist.groupBy(*keys, "bin").agg(F.sum("c").alias("bc"))
     by_group = Window.partitionBy(*keys)

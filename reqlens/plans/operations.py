@@ -22,6 +22,7 @@ from reqlens.functions.times import ntz
 from reqlens.operators import alerting as A
 from reqlens.operators import diagnostics as D
 from reqlens.operators.feeds import FEEDS
+from reqlens.operators.notifications import alert_episodes, unannounced
 from reqlens.plans.ingest import load_files
 from reqlens.sources.store import LogStore, Transaction, stage_store
 from reqlens.sources.tables import read_table
@@ -149,6 +150,21 @@ def system_health_check(store: LogStore, as_of: dt.datetime = DEFAULT_AS_OF) ->
     )
 
 
+# Notifications.
+
+def alert_notifications(store: LogStore, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """All alert episodes up to ``as_of``; those not announced yet are added to ``alert_outbox``.
+
+    A sender reads the outbox; no later run adds an episode to it twice.
+    """
+    tx = store.begin()
+    episodes = alert_episodes(tx.table("alerts"), as_of)
+    fresh = unannounced(episodes, tx.table("alert_outbox"))
+    tx.append("alert_outbox", fresh.select("metric_name", "endpoint", "opened_at", "message"))
+    tx.commit("alert_notifications", {"as_of": as_of.isoformat()})
+    return episodes
+
+
 # Feed and report refreshes.
 
 def feeds_step(tx: Transaction) -> dict[str, int]:
@@ -250,6 +266,10 @@ def system_health_check_job(spark: SparkSession, tables_dir: str, as_of: dt.date
     return system_health_check(stage_store(spark, tables_dir), as_of)
 
 
+def alert_notifications_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return alert_notifications(stage_store(spark, tables_dir), as_of)
+
+
 def dashboard_feed_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard_feed_refresh(stage_store(spark, tables_dir))
 

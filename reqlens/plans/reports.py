@@ -20,6 +20,7 @@ from reqlens.operators import ingestion as G
 from reqlens.operators import percentiles as P
 from reqlens.operators import quality as Q
 from reqlens.operators import reports as R
+from reqlens.operators import routes as RT
 from reqlens.operators import tuning as T
 from reqlens.operators import validation as V
 from reqlens.operators.clean import clean_logs
@@ -267,3 +268,13 @@ def ingestion_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return INC.incident_windows(_logs(spark, tables_dir))
+
+
+# Per API route.
+
+def route_regressions_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return RT.route_regressions(_logs(spark, tables_dir), as_of)
+
+
+def monthly_sla_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RT.monthly_sla_report(_logs(spark, tables_dir), read_table(spark, tables_dir, "system_logs_archive"))

@@ -79,6 +79,14 @@ RUN_FILES = T.StructType([
     T.StructField("file_name", T.StringType(), False),
 ])
 
+# Notifications waiting for a sender, one per alert episode.
+ALERT_OUTBOX = T.StructType([
+    T.StructField("metric_name", T.StringType(), True),
+    T.StructField("endpoint", T.StringType(), True),
+    T.StructField("opened_at", T.TimestampNTZType(), False),
+    T.StructField("message", T.StringType(), False),
+])
+
 # The six tables of the log store, in creation order.
 STORE_SCHEMAS: dict[str, T.StructType] = {
     "system_logs": SYSTEM_LOGS,
