@@ -4,29 +4,36 @@ The tree holds contexts of different lengths: runs of words after which the next
 distributed otherwise than after the next shorter run. Each word of a text is scored in the
 longest context that the tree has for what stands before it. Words outside the training
 texts share one probability, that of meeting a new word.
+
+The tree is a table that grows with the training texts, a row for each run of words. A
+text's score is the sum of its runs' rows, so texts are scored by a join. Only the most
+frequent runs, whose keys would be hot in it, are looked up in memory.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.llm.common import checkpointed, text_batches
 
 DEPTH = 2  # words in the longest context
-MIN_SHARE = 1e-4  # of all tokens that follow a context; bounds each length to 10,000 contexts
-MIN_PAIR_SHARE = 1e-6  # of all tokens, for a context with its next word; bounds those to a million
+MIN_COUNT = 5  # occurrences of a context, and of a context with its next word
 MIN_GAIN = 10.0  # nats that a context saves over the next shorter one, on the words behind it
 PRIOR = 5.0  # weight of the shorter context's distribution, in words
-FREQUENT_WORDS = 200_000  # whose counts every executor gets; rarer words are joined
+FREQUENT_RUNS = 1_000_000  # that every executor gets; rarer ones are joined
+FILTER_SLOTS = 1 << 21  # of 64 bits, in a filter of runs
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 END = b"\n"  # a token behind the last word; no word holds it
 
@@ -36,20 +43,20 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def word_hash(word: bytes) -> int:
-    return int(np.uint64(xxhash.xxh64_intdigest(word)).astype(np.int64))
-
-
 def _numbered(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct tokens, each token as a number in them, and where texts start."""
-    numbers: dict[bytes, int] = {}
+    """Hashes of the distinct tokens, each token as a number in them, and each text's number of tokens.
+
+    An end, number 0, stands before each text too and is not counted.
+    """
+    numbers: dict[bytes, int] = {END: 0}
     sizes, ids = [], []
     for text in texts:
         tokens = tokens_of(text)
         sizes.append(len(tokens))
+        ids.append(0)
         ids += [numbers.setdefault(t, len(numbers)) for t in tokens]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(t) for t in numbers), np.uint64, len(numbers)).view(np.int64)
-    return hashes, np.array(ids, np.int64), np.cumsum([0, *sizes])[:-1]
+    hashes = np.fromiter((xxhash.xxh64_intdigest(t) for t in numbers), np.uint64, len(numbers))
+    return hashes, np.array(ids, np.int64), np.array(sizes, np.int64)
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -60,55 +67,53 @@ def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[place] == values, place, -1)
 
 
-@dataclass
-class Level:
-    """Contexts of one length, ascending by ``keys``, and what follows them."""
+def run_hashes(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hashes of runs, from those of each run without its last word and without its first."""
+    mixed = (context ^ (context >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + shorter
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(32))
 
-    keys: np.ndarray  # number of the shorter context and, before it, the word's number
-    kept: np.ndarray  # whether the tree has the context
-    rest: np.ndarray  # log10 factor on the shorter context's probability, for words not in ``pairs``
-    pairs: np.ndarray  # context and next word, ascending
-    scores: np.ndarray  # their log10 probabilities
 
+def _run_hash(context: pa.Array, shorter: pa.Array) -> pa.Array:
+    context, shorter = (a.to_numpy(zero_copy_only=False).view(np.uint64) for a in (context, shorter))
+    return pa.array(run_hashes(context, shorter).view(np.int64))
 
-@dataclass
-class SuffixTree:
-    """``words`` are the hashes of words that occur in contexts, ascending."""
-
-    words: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-
-    def contexts(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """Numbers of the contexts of growing length before each token, -1 where there is none.
-
-        ``symbols`` are the tokens' places in ``words``. What stands before a text is the
-        end of another one.
-        """
-        width, found = len(self.words) + 1, np.zeros(len(symbols), np.int64)
-        end = _find(self.words, np.array([word_hash(END)]))[0]
-        ended = np.full(len(symbols), False)
-        for length in range(1, DEPTH + 1):
-            before = np.concatenate([np.full(min(length, len(symbols)), end), symbols[:-length]])
-            # words beyond an end belong to another text
-            before = np.where(ended, end, before)
-            ended |= before == end
-            key = np.where((found >= 0) & (before >= 0), found * width + before, -1)
-            if length > len(self.levels):
-                yield key
-                return
-            found = _find(self.levels[length - 1].keys, key)
-            yield found
-
-    def scores(self, symbols: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """log10 probabilities of tokens, from those they have without any context."""
-        width = len(self.words) + 1
-        for level, context in zip(self.levels, self.contexts(symbols)):
-            known = (context >= 0) & level.kept[context] if len(level.kept) else np.zeros(len(symbols), bool)
-            if known.any():
-                pair = _find(level.pairs, np.where(known & (symbols >= 0), context * width + symbols, -1))
-                listed = known & (pair >= 0)
-                root = np.where(listed, level.scores[pair] if len(level.scores) else 0, root + np.where(known, level.rest[context], 0))
-        return root
+
+def run_filter(runs: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``run``, and by chance for some others.
+
+    Its size is fixed. When most bits are set it spares less work, but no run is lost.
+    """
+    bit = f"shiftleft(1L, int(shiftrightunsigned(run, {FILTER_SLOTS.bit_length() - 1}) & 63))"
+    found = runs.groupBy(F.expr(f"int(run & {FILTER_SLOTS - 1})").alias("slot")).agg(F.expr(f"bit_or({bit})").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_SLOTS, np.int64)
+    bits[found["slot"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    shift = (runs >> np.uint64(FILTER_SLOTS.bit_length() - 1)) & np.uint64(63)
+    return (bits[(runs & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)] >> shift) & np.uint64(1) == 1
+
+
+def longer_runs(hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of two words, then of three and so on, whose shorter runs all pass ``filters``.
+
+    Each length gives the places where runs end, and the runs without their last and their first word.
+    """
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    inner = np.ones(len(ids), bool)
+    inner[starts] = False  # what ends here has nothing before it in its text
+    runs, known = hashes[ids], _passes(filters[0], hashes)[ids]
+    for length in range(1, len(filters) + 1):
+        places = np.flatnonzero(known[1:] & known[:-1] & inner[1:]) + 1
+        context, shorter = runs[places - 1], runs[places]
+        yield places, context, shorter
+        if length < len(filters):
+            found = run_hashes(context, shorter)
+            kept = _passes(filters[length], found)
+            runs, known = np.zeros(len(ids), np.uint64), np.zeros(len(ids), bool)
+            runs[places[kept]], known[places[kept]] = found[kept], True
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
@@ -135,78 +140,113 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.col(text)).mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_followers(docs: DataFrame, text: str, tree: SuffixTree) -> DataFrame:
-    """How often words follow the contexts one word longer than the tree's: ``context``, ``next``, ``count``.
+def count_runs(docs: DataFrame, text: str, filters: list[np.ndarray]) -> DataFrame:
+    """How often runs one word longer than the last filter's occur: ``context``, ``shorter``, ``count``.
 
-    ``next`` is a place in the tree's words, or their number for all other words.
+    These are hashes of the run without its last and without its first word.
     """
-    shared, width = docs.sparkSession.sparkContext.broadcast(tree), len(tree.words) + 1
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[np.ndarray] = []
             for texts in text_batches(batch.column(0)):
-                hashes, ids, _ = _numbered(texts)
-                symbols = _find(known.words, hashes)[ids]
-                *_, context = known.contexts(symbols)
-                inside = context >= 0
-                found.append(context[inside] * width + np.where(symbols[inside] >= 0, symbols[inside], width - 1))
-            codes, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(codes // width), pa.array(codes % width), pa.array(counts.astype(np.int64))], ["context", "next", "count"]
-            )
+                *_, (_, context, shorter) = longer_runs(*_numbered(texts), shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(shorter.view(np.int64))], ["context", "shorter"])
 
-    counted = docs.select(F.col(text)).mapInArrow(count, "context long, next long, count long")
-    return counted.groupBy("context", "next").agg(F.sum("count").alias("count"))
+    found = docs.select(F.col(text)).mapInArrow(runs, "context long, shorter long")
+    return found.groupBy("context", "shorter").agg(F.count("*").alias("count")).where(F.col("count") >= MIN_COUNT)
 
 
-def grown(tree: SuffixTree, followers: pd.DataFrame, totals: pd.DataFrame, root: np.ndarray) -> SuffixTree:
-    """The tree with contexts one word longer, kept where their next words diverge.
+def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[DataFrame, list[np.ndarray]]:
+    """The tree's runs with ``count`` and ``gain``, and filters of frequent runs by length.
 
-    ``root`` holds the probabilities of the tree's words without a context.
+    ``words`` are single words as ``run`` with ``count`` and probability ``p``. Over the runs
+    in a text, ``gain`` adds up to what contexts add to its log10 probability. A run can have
+    two rows: as a context, and as a context with its next word.
     """
-    width = len(tree.words) + 1
-    totals = totals.sort_values("context")
-    keys, sums = totals["context"].to_numpy(np.int64), totals["total"].to_numpy(float)
-    followers = followers[followers["next"] < width - 1].sort_values(["context", "next"])
-    own = _find(keys, followers["context"].to_numpy(np.int64))
-    following, counts = followers["next"].to_numpy(np.int64), followers["count"].to_numpy(float)
-    # probabilities of the same words in the next shorter context
-    shorter = np.log10(root[following])
-    parents = keys // width
-    chain = []
-    for level in reversed(tree.levels):
-        chain.append((level, parents))
-        parents = level.keys[parents] // width if len(parents) else parents
-    for level, parent in reversed(chain):
-        pair = _find(level.pairs, parent[own] * width + following)
-        inside = np.where(level.kept[parent[own]], level.rest[parent[own]], 0) if len(own) else 0
-        shorter = np.where((pair >= 0) & level.kept[parent[own]], level.scores[pair] if len(level.scores) else 0, shorter + inside) if len(own) else shorter
-    base = 10.0**shorter
-    listed, mass = np.bincount(own, counts, len(keys)), np.bincount(own, base, len(keys))
-    probability = (counts + PRIOR * base) / (sums[own] + PRIOR)
-    rest = ((sums - listed) / np.maximum(1 - mass, 1e-9) + PRIOR) / (sums + PRIOR)
-    gain = np.bincount(own, counts * np.log(probability / base), len(keys)) + (sums - listed) * np.log(rest)
-    level = Level(keys, gain >= MIN_GAIN, np.log10(rest), own * width + following, np.log10(probability))
-    for shorter_level, parent in chain:  # what leads to a kept context is kept
-        kept = shorter_level.kept.copy()
-        kept[parent[level.kept]] = True
-        shorter_level.kept = kept
-    return SuffixTree(tree.words, [*tree.levels, level])
+    run_hash = F.arrow_udf(_run_hash, "long")
+    levels, filters = [], []
+    runs = words.where(F.col("count") >= MIN_COUNT)
+    for _ in range(DEPTH):
+        filters.append(run_filter(runs))
+        # a word follows each run but one that ends a text, which is no context
+        totals = runs.select(F.col("run").alias("context"), F.col("count").alias("total"))
+        bases = runs.select(F.col("run").alias("shorter"), F.col("p").alias("base"))
+        pairs = count_runs(training, text, filters).join(totals, "context").join(bases, "shorter")
+        pairs = pairs.withColumn("p", (F.col("count") + PRIOR * F.col("base")) / (F.col("total") + PRIOR))
+        runs = checkpointed(pairs.withColumn("run", run_hash("context", "shorter")))
+        contexts = runs.groupBy("context").agg(
+            F.max("total").alias("total"),
+            (F.max("total") - F.sum("count")).alias("others"),
+            F.greatest(1 - F.sum("base"), F.lit(1e-9)).alias("free"),
+            F.sum(F.col("count") * F.log(F.col("p") / F.col("base"))).alias("saved"),
+        )
+        # factor on the shorter context's probability, for words that are not listed
+        contexts = contexts.withColumn("rest", (F.col("others") / F.col("free") + PRIOR) / (F.col("total") + PRIOR))
+        levels.append((runs, contexts.withColumn("saved", F.col("saved") + F.col("others") * F.log("rest"))))
+    parts, needed = [], None
+    for length in reversed(range(DEPTH)):
+        runs, contexts = levels[length]
+        kept = F.col("saved") >= MIN_GAIN
+        if needed is not None:  # what leads to a kept context is kept
+            contexts, kept = contexts.join(needed, "context", "left"), kept | F.col("needed").isNotNull()
+        contexts = checkpointed(contexts.where(kept).select("context", F.log10("rest").alias("rest"), F.col("total").alias("seen")))
+        listed = runs.join(contexts, "context").select("run", "count", (F.log10(F.col("p") / F.col("base")) - F.col("rest")).alias("gain"))
+        parts += [contexts.select(F.col("context").alias("run"), F.col("seen").alias("count"), F.col("rest").alias("gain")), listed]
+        if length:
+            ends = levels[length - 1][0].select(F.col("run").alias("context"), "shorter").join(contexts, "context", "left_semi")
+            needed = ends.select(F.col("shorter").alias("context"), F.lit(True).alias("needed")).distinct()
+    return reduce(DataFrame.union, parts), filters
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each step as it ends; later steps read checkpoints."""
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
 
 
 @dataclass
-class WordCounts:
-    """Counts of the most frequent training words by ascending hash, and those of all."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
+class Model:
+    """The most frequent runs by ascending hash, and what all runs have in common."""
+
+    runs: np.ndarray
+    words: np.ndarray  # count of a single word; 0 for longer runs
+    gains: np.ndarray
+    filters: list[np.ndarray]  # of frequent runs, by length
+    longer: np.ndarray  # filter of the tree's runs of two words and more
     tokens: int
     distinct: int
     new: float  # probability that a token is a new word
 
 
+def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
+    """All runs as ``run``, ``count``, ``words`` and ``gain``, and what executors get of them."""
+    words = checkpointed(count_words(training, text))
+    tokens, distinct, once = words.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count(F.when(F.col("count") == 1, 1))
+    ).first()
+    new = (once + 1) / (tokens + 1)
+    share = (1 - new) / max(1, tokens)
+    tree, filters = grow_tree(training, text, words.select(F.col("word").alias("run"), "count", (F.col("count") * F.lit(share)).alias("p")))
+    single = words.select(F.col("word").alias("run"), "count", F.lit(0.0).alias("gain"), F.col("count").alias("words"))
+    runs = single.union(tree.select("run", "count", "gain", F.lit(0).cast("long")))
+    runs = checkpointed(runs.groupBy("run").agg(*[f(c).alias(c) for f, c in ((F.max, "count"), (F.max, "words"), (F.sum, "gain"))]))
+    # the most frequent runs are found by classes of counts, without sorting all
+    grade = F.floor(8 * F.log2("count"))
+    grades = runs.groupBy(grade.alias("grade")).agg(F.count("*").alias("size")).orderBy(F.desc("grade")).collect()
+    fitting = [g.grade for g, size in zip(grades, accumulate(g.size for g in grades)) if size <= FREQUENT_RUNS]
+    frequent = runs.where(grade >= fitting[-1] if fitting else F.lit(False)).select("run", "words", "gain").toArrow()
+    hashes, counts, gains = (frequent[c].to_numpy() for c in ("run", "words", "gain"))
+    order = np.argsort(hashes)
+    longer = run_filter(runs.where("words = 0"))
+    return runs, Model(hashes[order], counts[order], gains[order], filters, longer, tokens, distinct, new)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to ``docs``.
 
@@ -217,51 +257,36 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     end alone. Without training texts all words are new and the scores are 0. ``docs`` must
     have no column of these names.
     """
-    words = checkpointed(count_words(training, text))
-    tokens, distinct, once = words.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count(F.when(F.col("count") == 1, 1))
-    ).first()
-    frequent = words.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    known = WordCounts(
-        frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64), tokens, distinct, (once + 1) / (tokens + 1)
-    )
-    in_contexts = known.counts >= max(2, MIN_SHARE * tokens)
-    tree = SuffixTree(known.hashes[in_contexts])
-    root = (1 - known.new) * known.counts[in_contexts] / max(1, tokens)
-    for _ in range(DEPTH):
-        followers = checkpointed(count_followers(training, text, tree))
-        totals = followers.groupBy("context").agg(F.sum("count").alias("total")).where(F.col("total") >= max(2, MIN_SHARE * tokens))
-        # both are bounded by the least shares, whatever the size of the corpus
-        pairs = followers.where(F.col("count") >= max(2, MIN_PAIR_SHARE * tokens)).join(totals.select("context"), "context")
-        tree = grown(tree, pairs.toPandas(), totals.toPandas(), root)
-
-    scorer = _scorer(docs.sparkSession.sparkContext.broadcast((tree, known)))
+    with shuffles_dropped(docs.sparkSession):
+        runs, model = fit_model(training, text)
+    odds = (1 - model.new) / model.new / max(1, model.tokens)
+    scorer = _scorer(docs.sparkSession.sparkContext.broadcast(model))
     scored = checkpointed(docs.withColumn("_scored", scorer(F.col(text))).drop(text)).withColumn("_row", F.monotonically_increasing_id())
-    # words outside the frequent ones have few occurrences each, so no key of this join is hot
-    rare = scored.select("_row", F.explode("_scored.rare").alias("word")).join(words, "word")
+    # runs outside the frequent ones have few occurrences each, so no key of this join is hot
+    rare = scored.select("_row", F.explode("_scored.rare").alias("run")).join(runs, "run")
+    is_word = F.col("words") > 0
     rare = rare.groupBy("_row").agg(
-        F.count("*").alias("_known"),
-        F.sum(F.log10(F.col("count") + 1.0)).alias("_base"),
-        F.sum(F.log10(F.col("count") * F.lit((1 - known.new) / known.new / max(1, tokens)))).alias("_gain"),
+        F.count(F.when(is_word, 1)).alias("_known"),
+        F.sum(F.log10(F.col("words") + 1.0)).alias("_base"),
+        F.sum(F.col("gain") + F.when(is_word, F.log10(F.col("words") * F.lit(odds))).otherwise(0.0)).alias("_gain"),
     )
     nothing = F.lit(0.0)
     return scored.join(rare, "_row", "left").select(
         *[F.col(f"`{c}`") for c in docs.columns if c != text],
         F.col("_scored.tokens").alias("n_tokens"),
         (F.col("_scored.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("_scored.base") + F.coalesce("_base", nothing)).alias("base_score"),
         (F.col("_scored.score") + F.coalesce("_gain", nothing)).alias("score"),
     )
 
 
-def _scorer(model):
-    """Scores texts as if words outside the frequent ones were new, and lists those words."""
+def _scorer(shared):
+    """Scores texts as if runs outside the frequent ones were new, and lists those runs."""
 
     @F.arrow_udf("tokens long, known long, base double, score double, rare array<long>")
     def score(columns: pa.Array) -> pa.Array:
-        tree, known = model.value
-        parts = [_score_batch(tree, known, texts) for texts in text_batches(columns)]
+        parts = [_score_batch(shared.value, texts) for texts in text_batches(columns)]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
         fields = [pa.concat_arrays(part) for part in zip(*parts)] if parts else [pa.array([], k) for k in kinds]
         return pa.StructArray.from_arrays(fields, ["tokens", "known", "base", "score", "rare"])
@@ -269,19 +294,35 @@ def _scorer(model):
     return score
 
 
-def _score_batch(tree: SuffixTree, known: WordCounts, texts: list[str | None]) -> list[pa.Array]:
-    hashes, ids, starts = _numbered(texts)
-    place = _find(known.hashes, hashes)
-    counts = np.where(place >= 0, known.counts[place] if len(known.counts) else 0, 0)[ids]
-    total = known.tokens + known.distinct + 1.0
-    root = np.log10(np.where(counts > 0, (1 - known.new) * counts / max(1, known.tokens), known.new))
-    scores = tree.scores(_find(tree.words, hashes)[ids], root)
-    rare = counts == 0
-    listed = np.concatenate([[0], np.add.reduceat(rare.astype(np.int64), starts).cumsum()])
+def _score_batch(model: Model, texts: list[str | None]) -> list[pa.Array]:
+    hashes, ids, sizes = _numbered(texts)
+    text_of = np.repeat(np.arange(len(texts)), sizes + 1)
+    inner = np.append(False, text_of[1:] == text_of[:-1])  # all but the ends before texts
+    place = _find(model.runs, hashes.view(np.int64))
+    known = place >= 0
+    counts = np.where(known, model.words[place] if len(model.runs) else 0, 0)
+    root = np.log10(np.where(known, (1 - model.new) * counts / max(1, model.tokens), model.new))
+    root += np.where(known, model.gains[place] if len(model.runs) else 0, 0)
+    base = np.log10((counts + 1.0) / (model.tokens + model.distinct + 1.0))
+    tokens, owners = ids[inner], text_of[inner]
+    total = lambda owner, values: np.bincount(owner, values, len(texts))
+    scores = total(owners, root[tokens])
+    rare = ~known[tokens]
+    listed, listed_in = [hashes[tokens[rare]]], [owners[rare]]
+    for places, context, shorter in longer_runs(hashes, ids, sizes, model.filters):
+        runs = run_hashes(context, shorter)
+        stored = _passes(model.longer, runs)
+        runs, owner = runs[stored], text_of[places[stored]]
+        place = _find(model.runs, runs.view(np.int64))
+        scores += total(owner[place >= 0], model.gains[place[place >= 0]])
+        listed.append(runs[place < 0])
+        listed_in.append(owner[place < 0])
+    owner = np.concatenate(listed_in)
+    offsets = np.append(0, np.bincount(owner, minlength=len(texts)).cumsum())
     return [
-        pa.array(np.diff(np.append(starts, len(ids)))),
-        pa.array(np.add.reduceat((~rare).astype(np.int64), starts)),
-        pa.array(np.add.reduceat(np.log10((counts + 1.0) / total), starts)),
-        pa.array(np.add.reduceat(scores, starts)),
-        pa.ListArray.from_arrays(pa.array(listed, pa.int32()), pa.array(hashes[ids][rare])),
+        pa.array(sizes),
+        pa.array(total(owners, known[tokens]).astype(np.int64)),
+        pa.array(total(owners, base[tokens])),
+        pa.array(scores),
+        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(listed)[np.argsort(owner, kind="stable")].view(np.int64))),
     ]

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reqlens.llm import jobs
+from reqlens.llm import jobs, suffix_tree
 from reqlens.llm.common import read_table
 from reqlens.llm.html_text import extract_main_text, main_text
 from reqlens.llm.language_id import identify_language
@@ -84,6 +84,73 @@ def test_likelihoods_without_training(spark):
     assert row.score == 0.0
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # made-up texts: 20 in 500,000 words hold a phrase
+    filler = spark.range(2500).selectExpr("concat_ws(' ', transform(sequence(1, 200), i -> concat('w', (id * 31 + i * i) % 997))) text")
+    training = filler.union(spark.range(20).selectExpr("'alpha beta gamma' text"))
+    docs = spark.createDataFrame([("w1 alpha beta w2",), ("w1 beta alpha w2",)], "text string").withColumn("name", F.col("text"))
+    scores = {r.name: r.score for r in score_texts(docs, training).collect()}
+    assert scores["w1 alpha beta w2"] > scores["w1 beta alpha w2"] + 2
+
+
+def expected_scores(texts, training):
+    """log10 probabilities by the tree's definition, with dictionaries."""
+    sequence = lambda t: ["\n", *(t or "").lower().split(), "\n"]
+    runs = Counter()
+    for t in map(sequence, training):
+        runs.update(tuple(t[i : i + n]) for n in (1, 2, 3) for i in range(n == 1, len(t) - n + 1))
+    tokens = sum(c for r, c in runs.items() if len(r) == 1)
+    new = (sum(c == 1 for r, c in runs.items() if len(r) == 1) + 1) / (tokens + 1)
+    after = {}
+    for run, count in runs.items():
+        if len(run) > 1 and count >= suffix_tree.MIN_COUNT:
+            after.setdefault(run[:-1], {})[run[-1]] = count
+
+    def probability(context, word):
+        if not context:
+            return (1 - new) * runs[word,] / tokens if runs[word,] else new
+        shorter = probability(context[1:], word)
+        if context not in after:
+            return shorter
+        listed, total = after[context], runs[context]
+        if word in listed:
+            return (listed[word] + suffix_tree.PRIOR * shorter) / (total + suffix_tree.PRIOR)
+        return shorter * rest(context)
+
+    def rest(context):
+        listed, total = after[context], runs[context]
+        free = max(1e-9, 1 - sum(probability(context[1:], w) for w in listed))
+        return ((total - sum(listed.values())) / free + suffix_tree.PRIOR) / (total + suffix_tree.PRIOR)
+
+    kept = set()
+    for c, listed in after.items():
+        saved = sum(n * math.log(probability(c, w) / probability(c[1:], w)) for w, n in listed.items())
+        if saved + (runs[c] - sum(listed.values())) * math.log(rest(c)) >= suffix_tree.MIN_GAIN:
+            kept |= {c[i:] for i in range(len(c))}
+    scores = {}
+    for text in texts:
+        t = sequence(text)
+        contexts = [[c for c in (tuple(t[max(0, i - 2) : i]), (t[i - 1],)) if c in kept] for i in range(1, len(t))]
+        scores[text] = sum(math.log10(probability(c[0] if c else (), w)) for c, w in zip(contexts, t[1:]))
+    assert {len(c) for c in kept} == {1, 2}
+    return scores
+
+
+@pytest.mark.parametrize("frequent", [3, 500, suffix_tree.FREQUENT_RUNS])
+def test_likelihoods_by_definition(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_RUNS", frequent)
+    docs = read_table(spark, data_dir("sf0.001"), "documents").where("text is not null and text = regexp_replace(text, '[^ -~]', ' ')")
+    docs = docs.select("text", F.col("text").alias("name"), (F.col("doc_id") % 4 > 0).alias("known"))
+    # made-up phrases in which two words before tell more than one
+    phrases = ["", *["alpha beta gamma", "delta beta epsilon"] * 40]
+    docs = docs.union(spark.createDataFrame([(p, p, True) for p in phrases], "text string, name string, known boolean"))
+    rows = docs.collect()
+    expected = expected_scores([r.name for r in rows], [r.name for r in rows if r.known])
+    found = score_texts(docs, docs.where("known")).collect()
+    assert len(found) == len(rows) > 20
+    assert {r.name: r.score for r in found} == pytest.approx(expected, abs=1e-6)
+
+
 # made-up pages
 PAGES = {
     "<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy!</div>"
