@@ -19,7 +19,7 @@ from reqlens.llm.common import text_batches
 
 WINDOW = 3  # lines
 SURGE_CHARS = 80  # in a window, where the page does not mark its article
-MAIN_SHARE = 0.2  # of the longest stretch of text; shorter stretches are not main text
+MAIN_SHARE = 0.2  # of the longest stretch of text; shorter ones before or behind all others are not main text
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -119,10 +119,9 @@ def main_text(page: str | None) -> str:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], high.view(np.int8), [0]])))
     stretches = [(max(0, surge - WINDOW + 1), dive) for surge, dive in edges.reshape(-1, 2)]
     weights = [lengths[surge:dive].sum() for surge, dive in stretches]
+    main = [stretch for stretch, weight in zip(stretches, weights) if marked or weight >= MAIN_SHARE * max(weights)]
     kept = np.zeros(len(lengths), bool)
-    for (surge, dive), weight in zip(stretches, weights):
-        if marked or weight >= MAIN_SHARE * max(weights):
-            kept[surge:dive] = True
+    kept[main[0][0] : main[-1][1]] = True  # short lines between two stretches, such as a list, belong to them
     return "\n".join(text for (text, _, _), keep, length in zip(lines, kept, lengths) if keep and length)
 
 

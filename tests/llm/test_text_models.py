@@ -172,6 +172,13 @@ def test_main_text(page):
     assert PAGES[page] == text or (page or "").startswith("<div>Menu") and text.endswith(PAGES[page])
 
 
+def test_short_lines_between_paragraphs():
+    # a made-up page that does not mark its article
+    paragraph, items = "A long paragraph of the story. " * 9, [f"Item {i} of a short list" for i in range(8)]
+    page = f"<p>{paragraph}</p><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul><p>{paragraph}</p>"
+    assert main_text(page).split("\n") == [paragraph.strip(), *items, paragraph.strip()]
+
+
 def test_page_column(spark):
     pages = spark.createDataFrame([(p,) for p in PAGES], "html string")
     assert sorted(r[0] for r in pages.select(extract_main_text("html")).collect()) == sorted(map(main_text, PAGES))
