@@ -40,6 +40,12 @@ _MARKS = {
     "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion",
     "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# words that, within an article, may stand beside those in a name: "share-buttons", but not "related-work"
+_PARTS = {
+    "area", "articles", "bar", "block", "box", "button", "buttons", "container", "content", "form", "icons", "inner", "items",
+    "links", "list", "media", "post", "posts", "section", "signup", "site", "slot", "stories", "unit", "wrap", "wrapper",
+}
+_SLUGGED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}  # whose ids repeat their titles
 _CONTENT = {"article", "main"}
 _BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
@@ -57,8 +63,13 @@ def _is_around(name: str, attributes: str, in_content: bool) -> bool:
         return not (name == "header" and in_content)
     if "=" not in attributes:
         return False
-    words = {w.lower() for _, *values in _ATTRIBUTE.findall(attributes) for w in _NAME.split("".join(values))}
-    return not words.isdisjoint(_MARKS)
+    found = [(kind.lower(), "".join(values)) for kind, *values in _ATTRIBUTE.findall(attributes)]
+    if in_content:
+        names = [n for kind, value in found if not (kind == "id" and name in _SLUGGED) for n in value.split()]
+    else:
+        names = [value for _, value in found]
+    words = [{w.lower() for w in _NAME.split(n) if w} for n in names]
+    return any(not w.isdisjoint(_MARKS) and (not in_content or w <= _MARKS | _PARTS) for w in words)
 
 
 def page_lines(page: str) -> list[tuple[str, bool, bool]]:

@@ -179,6 +179,15 @@ def test_short_lines_between_paragraphs():
     assert main_text(page).split("\n") == [paragraph.strip(), *items, paragraph.strip()]
 
 
+def test_titles_within_an_article_are_no_marks():
+    # a made-up page
+    page = (
+        "<article><h2 id='search-for-meaning'>Search for meaning</h2><section id='related-work'><p>Earlier books.</p></section>"
+        "<div class='share-buttons'>Post this</div><div class='box related'>More</div><p class='social-history'>End.</p></article>"
+    )
+    assert main_text(page) == "Search for meaning\nEarlier books.\nEnd."
+
+
 def test_page_column(spark):
     pages = spark.createDataFrame([(p,) for p in PAGES], "html string")
     assert sorted(r[0] for r in pages.select(extract_main_text("html")).collect()) == sorted(map(main_text, PAGES))
