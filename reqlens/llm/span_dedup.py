@@ -26,6 +26,7 @@ PIECE_WORDS = 4, 16  # at least and at most, in such a piece
 _END = re.compile(r"[.!?]+\s+|[。！？]+\s*|\n\s*")
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(r"\s*\S+\s*")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def pieces(sentence: str) -> list[str]:
@@ -57,6 +58,14 @@ def sentences(text: str) -> list[str]:
     return found
 
 
+def word_counts(text: str, parts: list[str]) -> list[int]:
+    """Words in each part of a text; in scripts without spaces, ten characters count as three."""
+    counts = [len(p.split()) for p in parts]
+    if text.isascii() or not _UNSPACED.search(text):
+        return counts
+    return [max(c, -(-3 * len(_UNSPACED.findall(p)) // 10)) for c, p in zip(counts, parts)]
+
+
 def run_ends(counts: list[int]) -> np.ndarray:
     """Where the run that starts at each sentence ends, from the sentences' numbers of words.
 
@@ -69,13 +78,13 @@ def run_ends(counts: list[int]) -> np.ndarray:
 
 def run_hashes(text: str) -> np.ndarray:
     """A hash for the run that starts at each sentence."""
-    words = [p.lower().split() for s in sentences(text) for p in pieces(s)]
-    ends = run_ends([len(w) for w in words])
+    parts = [p for s in sentences(text) for p in pieces(s)]
+    ends = run_ends(word_counts(text, parts))
     if not len(ends):
         return np.zeros(0, np.int64)
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(w)) for w in words], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(p.lower().split())) for p in parts], np.uint64)
     # a run is the sum of its hashes, each times the factor's power of its place in the run
-    up, down = (np.cumprod(np.array([1] + [f] * len(words), np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+    up, down = (np.cumprod(np.array([1] + [f] * len(parts), np.uint64)) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1])])
     runs = (sums[ends] - sums[: len(ends)]) * down[: len(ends)]
     return (runs ^ (runs >> np.uint64(29))).view(np.int64)
@@ -97,7 +106,7 @@ def _without(texts: pa.Array, starts: pa.Array) -> pa.Array:
         sentence_of = np.repeat(np.arange(len(cut)), [len(sentence) for sentence in cut])
         bounds = np.zeros(len(parts) + 1, np.int64)
         np.add.at(bounds, first, 1)
-        np.add.at(bounds, run_ends([len(p.split()) for p in parts])[first], -1)
+        np.add.at(bounds, run_ends(word_counts(text, parts))[first], -1)
         gone = np.cumsum(bounds[:-1]) > 0
         kept.append("".join(p for p, g in zip(parts, gone.tolist()) if not g))
         removed.append(len(np.unique(sentence_of[gone])))

@@ -106,3 +106,11 @@ def test_passages_repeat_at_any_place_in_a_sentence(spark):
     assert [cut[0], cut[2]] == [texts[0], texts[2]]
     assert cut[1].startswith("five ") and cut[1].endswith("six seven") and len(cut[1].split()) < 40
     assert cut[3] == "Well. Now."
+
+
+def test_passages_without_spaces(spark):
+    # made-up texts that share three sentences
+    shared = "春天来了，山上的花都开了。孩子们在河边唱歌跳舞放风筝。老人坐在树下慢慢地喝着热茶。"
+    docs = spark.createDataFrame([(1, "第一篇文章从这里开始。" + shared), (2, "另一篇说的是别的事情。" + shared)], "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in remove_repeated_spans(docs).collect()}
+    assert cut == {1: "第一篇文章从这里开始。" + shared, 2: "另一篇说的是别的事情。"}
