@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlens.llm.bpe import decode_ids, encode_text
+from reqlens.llm import bpe, rank_bpe
 from reqlens.llm.common import read_table
 from reqlens.llm.encoding import tokenizer_file
 from reqlens.llm.html_text import extract_main_text
@@ -18,6 +18,7 @@ from reqlens.llm.suffix_tree import score_texts
 from reqlens.llm.token_counts import token_count
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENS = 512
 SEQUENCE_TOKENS = 2048
@@ -47,8 +48,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = tokenizer_file(BYTE_TOKENIZER)
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode_text("text", path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_ids("ids", path).alias("decoded"))
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode_text("text", path).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", bpe.decode_ids("ids", path).alias("decoded"))
     return decoded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
@@ -57,6 +58,19 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def byte_rank_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's tokens in a vocabulary for many languages, and of the decoded bytes."""
+    path = tokenizer_file(RANK_FILE)
+    docs = read_table(spark, tables_dir, "documents")
+    tokens = docs.select("doc_id", rank_bpe.encode_and_decode("text", path).alias("t"))
+    return tokens.select(
+        "doc_id",
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("t.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of every document by a model of six sevenths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (fold(7) == 2).alias("held_out"))
