@@ -154,3 +154,25 @@ def decode_ids(ids: Column | str, tokenizer_path: str) -> Column:
             yield pa.array(texts, pa.string())
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column | str, tokenizer_path: str) -> Column:
+    """The token ``ids`` of a text column, as ``encode_text`` gives them, and the text ``decoded`` from them.
+
+    Both come from one function, so that a task keeps one encoder only.
+    """
+    spec = read_spec(tokenizer_path)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = chunk_encoder(spec)
+        tokenizer = encoder.encoder.tokenizer
+        for texts in columns:
+            for batch in text_batches(texts):
+                ids = encoder.encode(batch)
+                numbers = [np.frombuffer(b, "<u4").tolist() for b in ids]
+                decoded = tokenizer.decode_batch(numbers, skip_special_tokens=False)
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                                                 ["ids", "decoded"])
+
+    return round_trip(text)

@@ -48,13 +48,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = tokenizer_file(BYTE_TOKENIZER)
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode_text("text", path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode_ids("ids", path).alias("decoded"))
-    return decoded.select(
+    docs = read_table(spark, tables_dir, "documents")
+    tokens = docs.select("doc_id", bpe.encode_and_decode("text", path).alias("t"))
+    return tokens.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("t.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
 
 
