@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.llm import bpe, rank_bpe
-from reqlens.llm.common import read_table
+from reqlens.llm.common import checkpointed, read_table
 from reqlens.llm.encoding import tokenizer_file
 from reqlens.llm.html_text import extract_main_text
 from reqlens.llm.language_id import fit_languages, identify_language
@@ -16,6 +16,7 @@ from reqlens.llm.quality import fit_quality, judge_quality
 from reqlens.llm.span_dedup import remove_repeated_spans
 from reqlens.llm.suffix_tree import score_texts
 from reqlens.llm.token_counts import token_count
+from reqlens.llm.vector_codes import codebooks_digest, encode_vectors, fit_codebooks
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -116,3 +117,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cleaned = remove_repeated_spans(docs, removed="n_removed")
     return cleaned.withColumn("n_chars", F.coalesce(F.char_length("text"), F.lit(0)).cast("long"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as sixteen bytes, with its error and that of its label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, "vec_id", "embedding")
+    coded = checkpointed(
+        vectors.select("vec_id", "label", encode_vectors("embedding", codebooks).alias("c"))
+        .where("c.code is not null").select("vec_id", "label", "c.*")
+    )
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
