@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqlens.llm import bpe, rank_bpe
+from reqlens.llm.collocations import collocations
 from reqlens.llm.common import checkpointed, read_table
 from reqlens.llm.encoding import tokenizer_file
 from reqlens.llm.html_text import extract_main_text
@@ -132,3 +133,8 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents."""
+    return collocations(read_table(spark, tables_dir, "documents")).withColumnRenamed("language", "lang")
