@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reqlens.config import as_timestamp
 from reqlens.plans import ingest, operations
 from reqlens.plans import reports as report_jobs
+from reqlens.sources.landing import landing_file_names, read_landing_files
 from reqlens.sources.store import LogStore, attach
 
 
@@ -67,14 +68,12 @@ def main(argv: list[str] | None = None) -> int:
     else:
         store = LogStore(spark, args.store)
         if args.lines:
-            lines = spark.read.parquet(args.lines)
+            lines, names = spark.read.parquet(args.lines), None
         else:
-            from reqlens.sources.landing import read_landing_files
-
-            lines = read_landing_files(spark, args.folder)
+            lines, names = read_landing_files(spark, args.folder), landing_file_names(spark, args.folder)
         as_of = as_timestamp(args.as_of)
-        result = ingest.csv_log_load(store, lines, as_of) if args.command == "load" else \
-            operations.daily_operations_run(store, lines, as_of)
+        run = ingest.csv_log_load if args.command == "load" else operations.daily_operations_run
+        result = run(store, lines, as_of, names)
         result.show(truncate=False)
     return 0
 

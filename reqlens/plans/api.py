@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from reqlens.config import DEFAULT_AS_OF
 from reqlens.plans.ingest import load_files, load_result_rows
+from reqlens.sources.landing import read_landing_lines
 from reqlens.sources.store import LogStore
 
 
 def read_api_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """JSON-lines delivery files under ``folder`` as (``delivery``, ``seq``, ``body``)."""
-    from reqlens.sources.landing import read_landing_files
-
-    lines = read_landing_files(spark, folder, pattern="*.jsonl", name_root=folder)
+    lines = read_landing_lines(spark, folder, pattern="*.jsonl", name_root=folder)
     return lines.select(F.col("file_name").alias("delivery"), F.col("line_no").alias("seq"), F.col("line").alias("body"))
 
 

@@ -235,14 +235,16 @@ def diagnostics_report_refresh(store: LogStore, as_of: dt.datetime = DEFAULT_AS_
 
 # The daily cycle.
 
-def daily_operations_run(store: LogStore, log_lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_operations_run(
+    store: LogStore, log_lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, file_names: DataFrame | None = None
+) -> DataFrame:
     """Load pending files, apply retention, run the health check, refresh the feeds.
 
     All four steps stage their writes in one transaction at the same ``as_of`` and the
     cycle commits once at the end: a failed step raises and leaves no writes at all.
     """
     tx = store.begin()
-    load = load_files(tx, log_lines, as_of)
+    load = load_files(tx, log_lines, as_of, file_names=file_names)
     retention = retention_step(tx, as_of)
     health = health_step(tx, as_of)
     feeds = feeds_step(tx)

@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqlens.sources import fs
-from reqlens.sources.tables import ALERT_OUTBOX, RUN_FILES, STORE_SCHEMAS, conform, read_table, table_path
+from reqlens.sources.tables import ALERT_OUTBOX, FILE_PROGRESS, RUN_FILES, STORE_SCHEMAS, conform, read_table, table_path
 
 # Tables the store keeps beside the six log tables, with fixed schemas.
-SIDE_SCHEMAS = {"run_files": RUN_FILES, "alert_outbox": ALERT_OUTBOX}
+SIDE_SCHEMAS = {"run_files": RUN_FILES, "alert_outbox": ALERT_OUTBOX, "file_progress": FILE_PROGRESS}
 
 # Tables laid out in one folder per request date.
 DATED = {"system_logs", "system_logs_archive"}
@@ -61,6 +61,17 @@ def scratch_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for working data")
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to a new shared folder and read from there.
+
+    For rows that several outputs are derived from: they are made once, take no executor
+    memory, and outlive lost executors.
+    """
+    path = os.path.join(scratch_root(df.sparkSession), f"reqlens-rows-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Transaction:
     """Changes to the store, invisible until ``commit``."""
 

@@ -73,6 +73,29 @@ LOG_LINES = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
+LANDING_FILES = T.StructType([
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("content", T.StringType(), False),
+])
+
+FILE_PIECES = T.StructType([
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("piece_no", T.LongType(), False),
+    T.StructField("text", T.StringType(), False),
+    T.StructField("closed", T.BooleanType(), False),
+    T.StructField("written_at", T.TimestampNTZType(), False),
+])
+
+# How far files that are still being written have been loaded, with a row for each step.
+FILE_PROGRESS = T.StructType([
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("last_line", T.LongType(), False),
+    T.StructField("pieces_read", T.LongType(), False),
+    T.StructField("complete", T.BooleanType(), False),
+    T.StructField("inserted_rows", T.LongType(), False),
+    T.StructField("rejected_rows", T.LongType(), False),
+])
+
 # Which landing file each load run read.
 RUN_FILES = T.StructType([
     T.StructField("run_id", T.StringType(), False),
@@ -97,7 +120,7 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     "alerts": ALERTS,
 }
 
-SCHEMAS: dict[str, T.StructType] = {**STORE_SCHEMAS, "log_lines": LOG_LINES}
+SCHEMAS: dict[str, T.StructType] = {**STORE_SCHEMAS, "log_lines": LOG_LINES, "landing_files": LANDING_FILES}
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

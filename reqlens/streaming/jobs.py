@@ -41,7 +41,7 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _checkpoint(spark: SparkSession, name: str) -> str:
+def new_checkpoint(spark: SparkSession, name: str) -> str:
     return os.path.join(scratch_root(spark), f"reqlens-stream-{name}-{uuid.uuid4().hex}")
 
 
@@ -108,7 +108,7 @@ def streaming_minute_traffic_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Stream a snapshot's ``system_logs`` through the minute aggregation to completion."""
     store = stage_store(spark)
     logs = file_stream(spark, os.path.join(tables_dir, "system_logs.parquet"), SYSTEM_LOGS)
-    start_minute_traffic(store, logs, _checkpoint(spark, "minutes")).awaitTermination()
+    start_minute_traffic(store, logs, new_checkpoint(spark, "minutes")).awaitTermination()
     return current_minute_traffic(store)
 
 
@@ -150,5 +150,5 @@ def streaming_log_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream a snapshot's ``log_lines`` into a working store seeded from the snapshot."""
     store = stage_store(spark, tables_dir)
     lines = file_stream(spark, os.path.join(tables_dir, "log_lines.parquet"), LOG_LINES)
-    start_log_ingest(store, lines, _checkpoint(spark, "ingest")).awaitTermination()
+    start_log_ingest(store, lines, new_checkpoint(spark, "ingest")).awaitTermination()
     return ingested_files(store)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from reqlens.sources.landing import read_landing_files
+from reqlens.sources.landing import landing_file_names, open_quotes, read_landing_files
 from tests.conftest import data_dir
 
 
@@ -50,3 +53,95 @@ def test_folder_load_matches_table_load(spark, scratch_dir):
     def key(r):
         return (r.file_name, r.total_rows, r.inserted_rows, r.rejected_rows)
     assert sorted(map(key, got)) == sorted(map(key, expected))
+
+
+def plain_records(text: str) -> list[str]:
+    """The records of a CSV file, read character by character; line breaks in quotes are line feeds."""
+    records, record, state, i = [], "", "start", 0
+    while i < len(text):
+        c = text[i]
+        if c in "\r\n":
+            i += text[i : i + 2] == "\r\n"
+            if state == "quoted":
+                record += "\n"
+            else:
+                records.append(record)
+                record, state = "", "start"
+        else:
+            if state == "quoted":
+                if text[i : i + 2] == '""':
+                    record, i = record + '"', i + 1
+                elif c == '"':
+                    state = "text"
+            elif c == ",":
+                state = "start"
+            else:
+                state = "quoted" if c == '"' and state == "start" else "text"
+            record += c
+        i += 1
+    if state == "quoted":
+        return [*records, record.removesuffix("\n")]
+    return [*records, record] if record else records
+
+
+@pytest.fixture()
+def tiny_splits(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.openCostInBytes": "1",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_quotes_over_many_splits_equal_a_plain_reader(spark, scratch_dir, tiny_splits):
+    rng = random.Random(11)
+    signs = ["a", "bc", ",", ",", ',"', '",', '"', '""', "\n", "\r\n", "\r", " ", "é", "x" * 30]
+    texts = {f"day {i}/a%20b+{i}.csv": "".join(rng.choices(signs, k=rng.choice([3, 60, 400]))) for i in range(40)}
+    texts |= {"zero.csv": "", "breaks.csv": "\n\n\r\n", "open.csv": 'a,"b\n' + "c\n" * 300, "one.csv": "x"}
+    for name, text in texts.items():
+        path = os.path.join(scratch_dir, "in", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    folder = os.path.join(scratch_dir, "in")
+    expected = {(name, i, r) for name, text in texts.items() for i, r in enumerate(plain_records(text), 1)}
+    got = [tuple(r) for r in read_landing_files(spark, folder, name_root=folder).collect()]
+    assert len(got) == len(expected)
+    assert set(got) == expected
+    assert {r.file_name for r in landing_file_names(spark, folder, name_root=folder).collect()} == set(texts)
+
+
+def test_open_quotes_equal_a_loop():
+    rng = np.random.default_rng(2)
+    for begins in (False, True):
+        opens, stays = rng.random((2, 500)) < 0.5
+        state, expected = begins, [begins]
+        for if_out, if_in in zip(opens, stays):
+            state = bool(if_in if state else if_out)
+            expected.append(state)
+        assert open_quotes(opens, stays, begins).tolist() == expected
+
+
+def test_empty_files_are_runs(spark, scratch_dir):
+    from reqlens.plans.ingest import load_landing_folder
+    from reqlens.sources.store import LogStore
+
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    header = "ip,endpoint,status,timestamp,execution_time,rows_scanned,joins_count"
+    # made-up requests: one endpoint holds a comma, quotes and a line break
+    texts = {"zero.csv": "", "header.csv": header, "a b.csv": header + '\r\n1.1.1.1,"/a, ""b""\r\nc",200,2025-12-31 23:30:00.000,5,,\r\n\r\n'}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as file:
+            file.write(text)
+    store = LogStore.create(spark, os.path.join(scratch_dir, "store"))
+    runs = load_landing_folder(store, folder, name_root=folder).collect()
+    assert {(r.file_name, r.total_rows, r.inserted_rows, r.rejected_rows) for r in runs} == {
+        ("zero.csv", 0, 0, 0), ("header.csv", 0, 0, 0), ("a b.csv", 2, 1, 1)}
+    assert len({r.run_id for r in runs}) == 3
+    assert [r.endpoint for r in store.table("system_logs").collect()] == ['/a, "b"\nc']
+    assert [(r.line_number, r.reason) for r in store.table("rejected_logs").collect()] == [(3, "Invalid column count")]
+    again = load_landing_folder(store, folder, name_root=folder)
+    assert again.count() == 3 and store.table("system_logs").count() == 1
