@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqlens.sources import fs
-from reqlens.sources.tables import ALERT_OUTBOX, FILE_PROGRESS, RUN_FILES, STORE_SCHEMAS, conform, read_table, table_path
+from reqlens.sources.tables import ALERT_OUTBOX, FILE_PROGRESS, REFUSED_ROWS, RUN_FILES, STORE_SCHEMAS, conform, read_table, table_path
 
 # Tables the store keeps beside the six log tables, with fixed schemas.
-SIDE_SCHEMAS = {"run_files": RUN_FILES, "alert_outbox": ALERT_OUTBOX, "file_progress": FILE_PROGRESS}
+SIDE_SCHEMAS = {"run_files": RUN_FILES, "alert_outbox": ALERT_OUTBOX, "file_progress": FILE_PROGRESS,
+                "refused_rows": REFUSED_ROWS}
 
 # Tables laid out in one folder per request date.
 DATED = {"system_logs", "system_logs_archive"}

@@ -86,6 +86,13 @@ FILE_PIECES = T.StructType([
     T.StructField("written_at", T.TimestampNTZType(), False),
 ])
 
+# Rows that an import left out, as JSON, with the first rule that each one breaks.
+REFUSED_ROWS = T.StructType([
+    T.StructField("table_name", T.StringType(), False),
+    T.StructField("rule", T.StringType(), False),
+    T.StructField("row", T.StringType(), False),
+])
+
 # How far files that are still being written have been loaded, with a row for each step.
 FILE_PROGRESS = T.StructType([
     T.StructField("file_name", T.StringType(), False),
