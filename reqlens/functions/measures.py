@@ -40,42 +40,26 @@ def request_sums() -> dict[str, Column]:
     }
 
 
-# Grouping keys of a request rollup, and the sums it carries per group.
-ROLLUP_KEYS = ("endpoint", "request_date", "hour_of_day", "status")
-ROLLUP_SUMS = ("n", "ms", "max_ms", "n_sla", "rows_sum", "joins_sum")
-
-
 def request_rollup(logs: DataFrame) -> DataFrame:
-    """Requests pre-aggregated by endpoint, date, hour of day and status.
+    """All request sums by endpoint, and again by date, hour of day and status, from one scan.
 
-    Every request measure re-aggregates exactly from it, so several reports can share one
-    scan of the log; its size follows the number of distinct keys, not the traffic.
+    Every report keyed by endpoint, date, hour or status, or by nothing, re-aggregates exactly
+    from one of the two halves. Its size follows the endpoints and the hours, not the traffic
+    or their product.
     """
-    return aggregate_requests(
-        logs, "endpoint", F.to_date("timestamp").alias("request_date"),
-        F.hour("timestamp").cast("int").alias("hour_of_day"), "status", sums=ROLLUP_SUMS,
-    )
+    keyed = logs.select(
+        "endpoint", F.to_date("timestamp").alias("request_date"), F.hour("timestamp").cast("int").alias("hour_of_day"),
+        F.col("status").alias("request_status"), "status", "execution_time", "rows_scanned", "joins_count")
+    times = ["request_date", "hour_of_day", "request_status"]
+    sums = [column.alias(name) for name, column in request_sums().items()]
+    return keyed.groupingSets([["endpoint"], times], "endpoint", *times).agg(
+        (F.grouping("endpoint") == 0).alias("by_endpoint"), *sums).withColumnRenamed("request_status", "status")
 
 
 def rolled_sums() -> dict[str, Column]:
-    """The expressions of ``request_sums`` over a ``request_rollup`` instead of raw rows."""
-    status = F.col("status")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
-
-    return {
-        "n": F.coalesce(F.sum("n"), F.lit(0)),
-        "n_ok": weighted(status == 200),
-        "n_err": weighted(status == 500),
-        "n_nf": weighted(status == 404),
-        "n_4xx5xx": weighted(status >= 400),
-        "n_sla": F.sum("n_sla"),
-        "ms": F.sum("ms"),
-        "max_ms": F.max("max_ms"),
-        "rows_sum": F.sum("rows_sum"),
-        "joins_sum": F.sum("joins_sum"),
-    }
+    """The expressions of ``request_sums`` over one half of a ``request_rollup`` instead of raw rows."""
+    return {name: F.max(name) if name == "max_ms" else F.sum(name) for name in request_sums()} | {
+        "n": F.coalesce(F.sum("n"), F.lit(0))}
 
 
 def date_key(rolled: bool = False) -> Column:
@@ -94,6 +78,8 @@ def aggregate_requests(
     With ``rolled``, ``logs`` is a ``request_rollup`` and the sums re-aggregate it.
     """
     exprs = rolled_sums() if rolled else request_sums()
+    if rolled:
+        logs = logs.where(F.col("by_endpoint") == ("endpoint" in [k for k in keys if isinstance(k, str)]))
     names = sums if sums is not None else tuple(exprs)
     aggs = [exprs[name].alias(name) for name in names]
     grouped = logs.groupBy(*keys) if keys else logs.groupBy()

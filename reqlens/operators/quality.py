@@ -77,10 +77,10 @@ def _primary_key(table: str, df: DataFrame) -> DataFrame:
 
 
 def _foreign_key(rejected: DataFrame, runs: DataFrame) -> DataFrame:
-    orphans = rejected.where(F.col("etl_run_id").isNotNull()).join(
-        runs.select(F.col("run_id").alias("etl_run_id")), "etl_run_id", "left_anti"
-    )
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+    # rejects are counted per run first, so that one run's many rejects are a single row of the join
+    per_run = rejected.where(F.col("etl_run_id").isNotNull()).groupBy("etl_run_id").agg(F.count(F.lit(1)).alias("c"))
+    orphans = per_run.join(runs.select(F.col("run_id").alias("etl_run_id")), "etl_run_id", "left_anti")
+    return orphans.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit("rejected_logs").alias("table_name"), F.lit("foreign_key_etl_run_id").alias("constraint_name"), "violations"
     )
 

@@ -26,44 +26,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _sums(logs: DataFrame) -> DataFrame:
+def _measures(logs: DataFrame) -> DataFrame:
+    """All that the advice needs of each endpoint, in one aggregate: means, variances and
+    covariances of latency (``y``), rows (``1``) and joins (``2``), the tail, and the busiest hour."""
     y = F.col("execution_time").cast("double")
     x1 = F.coalesce(F.col("rows_scanned"), F.lit(0)).cast("double")
     x2 = F.coalesce(F.col("joins_count"), F.lit(0)).cast("double")
+    hours = [F.count_if(F.hour("timestamp") == hour) for hour in range(24)]
     return logs.groupBy("endpoint").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(y).alias("sy"), F.sum(x1).alias("s1"), F.sum(x2).alias("s2"),
-        F.sum(x1 * x1).alias("s11"), F.sum(x2 * x2).alias("s22"), F.sum(x1 * x2).alias("s12"),
-        F.sum(x1 * y).alias("s1y"), F.sum(x2 * y).alias("s2y"), F.sum(y * y).alias("syy"),
+        F.count(F.lit(1)).alias("n"), F.sum("execution_time").alias("ms"),
+        F.avg(y).alias("mean_ms"), F.avg(x1).alias("mean_rows"), F.avg(x2).alias("mean_joins"),
+        F.var_pop(x1).alias("c11"), F.var_pop(x2).alias("c22"), F.covar_pop(x1, x2).alias("c12"),
+        F.covar_pop(x1, y).alias("c1y"), F.covar_pop(x2, y).alias("c2y"), F.var_pop(y).alias("cyy"),
         F.percentile_approx("execution_time", [0.5, 0.95, 0.99], 1000).alias("q"),
+        (F.array_max(F.array(*hours)) / F.count(F.lit(1))).alias("peak_hour_share"),
     )
 
 
-def _fit(sums: DataFrame) -> DataFrame:
-    n = F.col("n").cast("double")
-    c11 = F.col("s11") - F.col("s1") * F.col("s1") / n
-    c22 = F.col("s22") - F.col("s2") * F.col("s2") / n
-    c12 = F.col("s12") - F.col("s1") * F.col("s2") / n
-    c1y = F.col("s1y") - F.col("s1") * F.col("sy") / n
-    c2y = F.col("s2y") - F.col("s2") * F.col("sy") / n
-    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+def _fit(measures: DataFrame) -> DataFrame:
+    c11, c22, c12, c1y, c2y = [F.col(c) for c in ("c11", "c22", "c12", "c1y", "c2y")]
     det = c11 * c22 - c12 * c12
     both = det > F.lit(1e-9) * (c11 * c22 + F.lit(1e-12))
     b1 = F.when(both, (c22 * c1y - c12 * c2y) / det).when(c11 > 0, c1y / c11).otherwise(F.lit(0.0))
     b2 = F.when(both, (c11 * c2y - c12 * c1y) / det).when((c22 > 0) & ~(c11 > 0), c2y / c22).otherwise(F.lit(0.0))
-    return sums.select(
-        "endpoint", "n", "q",
-        (F.col("sy") / n).alias("mean_ms"), (F.col("s1") / n).alias("mean_rows"), (F.col("s2") / n).alias("mean_joins"),
-        b1.alias("b_rows"), b2.alias("b_joins"), c1y.alias("c1y"), c2y.alias("c2y"), cyy.alias("cyy"),
-    ).withColumn(
-        "r2", F.when(F.col("cyy") > 0, (F.col("b_rows") * F.col("c1y") + F.col("b_joins") * F.col("c2y")) / F.col("cyy"))
-    )
-
-
-def _peak_share(logs: DataFrame) -> DataFrame:
-    hourly = logs.groupBy("endpoint", F.hour("timestamp").alias("h")).agg(F.count(F.lit(1)).alias("c"))
-    return hourly.groupBy("endpoint").agg(F.max("c").alias("peak"), F.sum("c").alias("total")).select(
-        "endpoint", (F.col("peak") / F.col("total")).alias("peak_hour_share")
+    return measures.withColumns({"b_rows": b1, "b_joins": b2}).withColumn(
+        "r2", F.when(F.col("cyy") > 0, (F.col("b_rows") * c1y + F.col("b_joins") * c2y) / F.col("cyy"))
     )
 
 
@@ -73,14 +60,14 @@ def _action(name: Column | str, applies: Column, saved: Column, why: Column) ->
 
 def performance_tuning_engine(logs: DataFrame, min_requests: int = 10) -> DataFrame:
     """One row per (endpoint, action), heaviest estimated saving first."""
-    fit = _fit(_sums(logs)).where(F.col("n") >= min_requests)
-    fleet = logs.agg(F.count(F.lit(1)).alias("n"), F.sum("execution_time").alias("ms"))
+    measures = _measures(logs)
+    fit = _fit(measures).where(F.col("n") >= min_requests)
+    fleet = measures.agg(F.sum("n").alias("n"), F.sum("ms").alias("ms"))
     fleet_n = fleet.select("n").scalar()
     fleet_ms = fleet.select("ms").scalar()
     median_mean = fit.agg(F.percentile_approx("mean_ms", 0.5, 1000)).scalar()
     # scalar subqueries become plain columns first: higher-order functions cannot hold them
-    df = (fit.join(_peak_share(logs), "endpoint", "left")
-          .withColumn("fleet_n", fleet_n).withColumn("median_mean", median_mean).withColumn("fleet_ms", fleet_ms))
+    df = (fit.withColumn("fleet_n", fleet_n).withColumn("median_mean", median_mean).withColumn("fleet_ms", fleet_ms))
     fleet_n, median_mean, fleet_ms = F.col("fleet_n"), F.col("median_mean"), F.col("fleet_ms")
 
     n = F.col("n")

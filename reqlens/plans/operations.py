@@ -65,16 +65,13 @@ def retention_step(tx: Transaction, as_of: dt.datetime = DEFAULT_AS_OF) -> Reten
     edge_rows = _read(tx, "system_logs", edge)
     before = F.col("timestamp") < ntz(cutoff)
     expired = _read(tx, "system_logs", whole).unionByName(edge_rows.where(before))
-    expired = expired.persist(StorageLevel.MEMORY_AND_DISK)
     deleted = expired.count()
     if deleted == 0:
-        expired.unpersist()
         return RetentionResult(0, 0)
 
-    # only archived ids inside the expired rows' id range can match; the range filter
-    # reaches the Parquet scan, so archive files outside it are skipped by their statistics
-    lo, hi = expired.agg(F.min("id"), F.max("id")).first()
-    archive = tx.table("system_logs_archive").select("id").where(F.col("id").between(lo, hi))
+    # a request has the same time in both tables, so only expired dates of the archive can hold it
+    archive_entries = [e for e in tx.entries("system_logs_archive") if e["date"] is None or e["date"] <= cutoff_day]
+    archive = _read(tx, "system_logs_archive", archive_entries).where(before).select("id")
     fresh = (
         expired.dropDuplicates(["id"])
         .join(archive, "id", "left_anti")
@@ -86,7 +83,6 @@ def retention_step(tx: Transaction, as_of: dt.datetime = DEFAULT_AS_OF) -> Reten
 
     retained = tx.write("system_logs", edge_rows.where(~before)) if edge else []
     tx.set_entries("system_logs", kept + retained)
-    expired.unpersist()
     return RetentionResult(archived, deleted)
 
 
@@ -170,7 +166,7 @@ def alert_notifications(store: LogStore, as_of: dt.datetime = DEFAULT_AS_OF) ->
 def feeds_step(tx: Transaction) -> dict[str, int]:
     """Recompute every dashboard feed from one snapshot of ``system_logs`` and replace it.
 
-    The log is scanned once into a rollup by endpoint, date, hour and status, which is
+    The log is scanned once into a rollup by endpoint and by date, hour and status, which is
     persisted and re-aggregated by each feed; the six small feed writes run concurrently.
     """
     rollup = M.request_rollup(tx.table("system_logs")).persist(StorageLevel.MEMORY_AND_DISK)

@@ -46,3 +46,8 @@ def test_store_commands(scratch_dir):
     assert "version 1" in run("attach", "--store", store, "--tables", data_dir("sf0.001"))
     out = run("load", "--store", store, "--folder", landing)
     assert "Completed successfully" in out and out.count("landing/") == len(files)
+    assert "archive_completed" in run("retention", "--store", store)
+    assert "feed_kpi_summary" in run("feeds", "--store", store)
+    assert "rows loaded" in run("reload", "--store", store, "--folder", landing)
+    assert "system_logs_archive" in run("import", "--store", store + "-2", "--tables", data_dir("sf0.001"))
+    assert "recovered" in run("reprocess", "--store", store + "-2")
