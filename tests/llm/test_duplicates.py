@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from reqlens.llm import span_dedup
 from reqlens.llm.near_duplicates import drop_near_duplicates, near_duplicates, ngrams, prefix_length
 from reqlens.llm.span_dedup import remove_repeated_spans, sentences
 from reqlens.llm.weighted_sampling import fingerprint_texts, likeness
@@ -65,7 +68,7 @@ def test_repeated_passages_stay_once(spark):
     passage = "".join(sentence() for _ in range(6))
     own = ["".join(sentence() for _ in range(5)) for _ in range(4)]
     rows = [(2, own[0] + passage + own[1]), (1, own[2] + passage), (3, passage), (4, own[3]), (5, None), (6, ""), (4, own[3])]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, run string")
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, run string").withColumn("GONE", F.lit(7))
     found = {r.doc_id: (r.text, r.gone) for r in remove_repeated_spans(docs, removed="gone").collect()}
     assert found == {1: (own[2] + passage, 0), 2: (own[0] + own[1], 6), 3: ("", 6), 4: (own[3], 0), 5: (None, 0), 6: ("", 0)}
     assert remove_repeated_spans(docs.limit(0)).count() == 0
@@ -96,21 +99,46 @@ def test_fingerprints_estimate_generalised_jaccard(spark):
     assert found[0] == found[9] == 1.0 and found[10] == 0.0
 
 
-def test_passages_repeat_at_any_place_in_a_sentence(spark):
-    # made up for the test: no sentence ends near the passage, or only sentences of one word
-    passage = " ".join(f"word{i * i}" for i in range(60))
-    short = " ".join(f"Go{i}." for i in range(60))
-    texts = [f"one two three {passage} four", f"five {passage} six seven", f"Yes. No. {short} Why?", f"Well. {short} Now."]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    cut = [r.text for r in remove_repeated_spans(docs).orderBy("doc_id").collect()]
-    assert [cut[0], cut[2]] == [texts[0], texts[2]]
-    assert cut[1].startswith("five ") and cut[1].endswith("six seven") and len(cut[1].split()) < 40
-    assert cut[3] == "Well. Now."
+def plain_removal(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
+    """Each text without its repeated runs, by the definition."""
+    found, spans = {}, []
+    for number, text in sorted((i, t) for i, t in rows if t):
+        parts = re.findall(r".+?(?:[.!?]+\s+|\n\s*|\Z)", text, re.S)
+        plain = [" ".join(p.lower().split()) for p in parts]
+        for start in range(len(parts)):
+            stop = start + 2
+            while stop <= len(parts) and sum(len(p.split()) for p in plain[start:stop]) < 30:
+                stop += 1
+            if stop <= len(parts):
+                spans.append((tuple(plain[start:stop]), number, start, stop))
+                found.setdefault(spans[-1][0], (number, start))
+    gone = {(n, i) for run, n, start, stop in spans if found[run] != (n, start) for i in range(start, stop)}
+    cut = {}
+    for number, text in rows:
+        parts = re.findall(r".+?(?:[.!?]+\s+|\n\s*|\Z)", text or "", re.S)
+        cut[number] = None if text is None else "".join(p for i, p in enumerate(parts) if (number, i) not in gone)
+    return cut
+
+
+@pytest.mark.parametrize("common", [1000, 2])
+def test_removal_equals_the_definition(spark, monkeypatch, common):
+    monkeypatch.setattr(span_dedup, "COMMON", common)
+    draw = random.Random(12)
+    # made-up sentences of 1 to 45 words, drawn so often that runs of them repeat
+    pool = [" ".join(f"w{draw.randrange(90)}" for _ in range(draw.choice([1, 5, 9, 12, 45]))) for _ in range(9)]
+    rows = [(i, "".join(draw.choice(pool) + draw.choice([". ", ".\n", ".  "]) for _ in range(draw.randrange(12)))) for i in range(150)]
+    rows += [(900, None), (901, ""), (902, rows[3][1]), (903, rows[3][1].upper()), (904, "x " * 50_000 + "end. "), (905, pool[0] + ". " + pool[1])]
+    expected = plain_removal(rows)
+    assert 20 < sum(len(t or "") < len(r[1] or "") for r, t in zip(rows, expected.values())) < 150
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string").repartition(5)
+    cut = remove_repeated_spans(docs).collect()
+    assert len(cut) == len(rows) + 5
+    assert all(r.text == expected[r.doc_id] for r in cut)
 
 
 def test_passages_without_spaces(spark):
     # made-up texts that share three sentences
-    shared = "春天来了，山上的花都开了。孩子们在河边唱歌跳舞放风筝。老人坐在树下慢慢地喝着热茶。"
+    shared = "春天来了，山上的花都开了。孩子们在河边唱歌跳舞放风筝。老人坐在树下慢慢地喝着热茶。" * 3
     docs = spark.createDataFrame([(1, "第一篇文章从这里开始。" + shared), (2, "另一篇说的是别的事情。" + shared)], "doc_id long, text string")
     cut = {r.doc_id: r.text for r in remove_repeated_spans(docs).collect()}
     assert cut == {1: "第一篇文章从这里开始。" + shared, 2: "另一篇说的是别的事情。"}
