@@ -27,6 +27,7 @@ from reqlens.llm.common import checkpointed, text_batches, word_hashes
 
 SHARD = 500_000  # phrases in one trie
 NO_LANGUAGE = "und"
+BATCH_BYTES = 1 << 20  # of text whose words are in memory at once
 TRIES = 64  # places tried for the children of a state before they go to the end
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs across these
@@ -150,7 +151,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
         languages = batch.column(0)
         for language in languages.unique().to_pylist():
             texts = batch.column(1).filter(pa.compute.equal(languages, language))
-            for some in text_batches(texts):
+            for some in text_batches(texts, BATCH_BYTES):
                 yield language, split_words([t for t in some if t])
 
 
