@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections import OrderedDict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import text_batches
+from reqlens.llm.common import kept_in_process, text_batches
 from reqlens.llm.encoding import PieceEncoder, piece_encoder, read_spec
 
 WINDOW = 16  # characters under the rolling hash
@@ -117,9 +116,12 @@ class ChunkEncoder:
         return parts
 
 
-@lru_cache(maxsize=2)
+def _new_chunk_encoder(spec: str) -> ChunkEncoder:
+    return ChunkEncoder(PieceEncoder(spec))
+
+
 def chunk_encoder(spec: str) -> ChunkEncoder:
-    return ChunkEncoder(piece_encoder(spec))
+    return kept_in_process(_new_chunk_encoder, spec)
 
 
 def encode_text(text: Column | str, tokenizer_path: str) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -13,12 +15,25 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 BATCH_BYTES = 4 << 20
 MAX_WORDS = 100_000  # words that one process remembers; common ones are soon back
 
 _known_words: dict[str | bytes, int] = {}
 
 
+def release_memory() -> None:
+    """Give the memory that finished batches leave behind back to the system.
+
+    A Python worker outlives its task and would keep it while the next stage runs.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def text_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``max_bytes`` UTF-8 bytes; a longer text stands alone."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
@@ -28,6 +43,7 @@ def text_batches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[list
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start).to_pylist()
         start = stop
+    release_memory()
 
 
 def word_hashes(words: list[str] | list[bytes]) -> np.ndarray:
@@ -54,6 +70,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+_kept: dict[tuple, object] = {}
+
+
+def kept_in_process(build: Callable[..., T], *arguments) -> T:
+    """What ``build`` makes of ``arguments``, made once in a process and used by all its tasks.
+
+    Only the latest such thing is kept, so that a worker that goes on to another operator
+    drops the words and tables of the one before.
+    """
+    key = build, *arguments
+    if key not in _kept:
+        _kept.clear()
+        _known_words.clear()
+        made = build(*arguments)
+        _kept.clear()
+        _kept[key] = made
+    return _kept[key]
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of ``df`` has it, in any case."""
     taken = {c.lower() for c in df.columns}

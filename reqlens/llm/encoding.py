@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from reqlens.llm.common import kept_in_process
+
 # the characters with the Unicode property White_Space
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -118,7 +119,6 @@ class PieceEncoder:
         return encoded
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(spec: str, words_only: bool = False) -> PieceEncoder:
     """One encoder per process and tokenizer, so that tasks share what it has learned."""
-    return PieceEncoder(spec, words_only)
+    return kept_in_process(PieceEncoder, spec, words_only)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import text_batches
+from reqlens.llm.common import kept_in_process, text_batches
 
 KNOWN_BYTES = 64 << 20  # size of the pieces that one process remembers
 PIECE_COST = 150  # bytes that a remembered piece takes besides its characters and tokens
@@ -208,10 +208,13 @@ class RankEncoder:
         return self.letters[shift + np.arange(ends[-1])].tobytes()
 
 
-@lru_cache(maxsize=1)
+def _new_rank_encoder(ranks: bytes, firsts: bytes, kinds: bytes) -> RankEncoder:
+    return RankEncoder(parse_ranks(ranks), (np.frombuffer(firsts, np.int64), np.frombuffer(kinds, np.uint8)))
+
+
 def rank_encoder(ranks: bytes, firsts: bytes, kinds: bytes) -> RankEncoder:
     """One encoder per process and rank file, so that tasks share the pieces it has met."""
-    return RankEncoder(parse_ranks(ranks), (np.frombuffer(firsts, np.int64), np.frombuffer(kinds, np.uint8)))
+    return kept_in_process(_new_rank_encoder, ranks, firsts, kinds)
 
 
 def _shipped(path: str) -> tuple[bytes, bytes, bytes]:
