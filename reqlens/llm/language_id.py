@@ -7,7 +7,6 @@ network is trained in numpy by backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,10 @@ SNIPPETS = 2  # of each training document
 SNIPPET_CHARS = 200
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; digits of any kind, as in ``5²`` and ``½``, are none."""
+    return any(map(str.isalpha, text))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -194,7 +196,7 @@ def identify_language(text: Column | str, net: Network | None) -> Column:
     def identify(columns: pa.Array) -> pa.Array:
         names, scores = [], []
         for batch in text_batches(columns):
-            readable = [i for i, t in enumerate(batch) if net and t and _LETTER.search(t)]
+            readable = [i for i, t in enumerate(batch) if net and t and has_letter(t)]
             found: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(batch)
             if readable:
                 means = document_probabilities(net, [batch[i] for i in readable])
