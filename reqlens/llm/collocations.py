@@ -193,18 +193,18 @@ def frequent_phrases(
 ) -> tuple[list[DataFrame], DataFrame]:
     """For each number of words the phrases found ``min_count`` times or more, and each language's words in all.
 
-    The columns are ``language``, ``phrase``, ``id`` (a hash of both) and ``a``, its count.
+    The columns are ``language``, ``phrase``, ``id`` (a number) and ``a``, its count.
     Words are compared by 64-bit hashes where a phrase meets its next word.
     """
     texts = df.select(
         F.coalesce(F.col(language_column).cast("string"), F.lit(NO_LANGUAGE)).alias("language"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
-    identity = F.xxhash64("language", "phrase").alias("id")
+    identity = F.monotonically_increasing_id().alias("id")  # small numbers take little room in a shuffle
     counts = _word_counts(texts)
     counts = checkpointed(counts.where((F.col("a") >= min_count) | F.col("phrase").isNull()))
     totals = counts.where("phrase is null").select("language", F.col("a").alias("n"))
-    words = counts.where(F.col("phrase").isNotNull() & (F.col("a") >= min_count)).select("*", identity)
+    words = checkpointed(counts.where(F.col("phrase").isNotNull() & (F.col("a") >= min_count)).select("*", identity))
     levels = [words.drop("hash")]
     next_word = words.select("language", F.col("hash").alias("next"), F.col("phrase").alias("word"))
     for length in range(1, max_words):
