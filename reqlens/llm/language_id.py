@@ -138,18 +138,22 @@ def cut_windows(data: bytes) -> np.ndarray:
 def fit_languages(
     docs: DataFrame, text: str = "text", language: str = "lang", order: str = "doc_id", documents: int = TRAINING_DOCUMENTS
 ) -> Network | None:
-    """Train on snippets of at most ``documents`` rows of ``docs``, drawn by the hash of ``order``.
+    """Train on at most ``documents`` rows of ``docs``, drawn by the hash of ``order`` and text.
 
-    Rows without text or language do not count; without any the result is None.
+    Each gives snippets from places drawn over its whole text. Rows without text or language
+    do not count; without any the result is None.
     """
+    labelled = docs.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(order, text).alias("order"))
+    labelled = labelled.where("text is not null and language is not null and length(text) > 0")
+    # tasks send the driver rows of this share only, about twice those needed
+    share = min(1.0, 2 * documents / max(1, labelled.count()))
     places = F.greatest(F.lit(1), F.length("text") - SNIPPET_CHARS + 1)
     snippets = [
         F.substring(F.col("text"), F.pmod(F.xxhash64("text", F.lit(k)), places).cast("int") + 1, F.lit(SNIPPET_CHARS))
         for k in range(SNIPPETS)
     ]
     drawn = (
-        docs.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(F.col(order)).alias("order"))
-        .where("text is not null and language is not null and length(text) > 0")
+        labelled.where(F.pmod("order", F.lit(1 << 30)) <= int(share * (1 << 30)))
         .select("language", "order", F.array(*snippets).alias("snippets"))
         .orderBy("order", "language", "snippets")
         .limit(documents)

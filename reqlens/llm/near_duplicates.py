@@ -1,8 +1,9 @@
 """Near-duplicate documents: a join on the Jaccard similarity of their word n-grams.
 
-Candidates come from a forest of prefix tries over MinHash signatures. Documents that share
-a long enough prefix in any tree are compared by their sketches, and what remains is
-verified on the exact n-gram sets. Links are counted where they are found, so a group of n
+Candidates come from a forest of prefix tries over MinHash signatures. In each tree,
+documents that share a whole path are compared first, by their sketches. Prefixes are then
+shortened, hash by hash, for documents not yet in one class, until the target recall is met.
+Candidate classes are verified on the exact n-gram sets. Links are counted where they are found, so a group of n
 near copies never becomes n² rows.
 """
 
@@ -39,7 +40,7 @@ _SHIFTS = _random.integers(0, 1 << 32, TREES * LEVELS, np.uint32)
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """The longest prefix whose matches in any tree reach ``recall`` for pairs at ``similarity``.
 
-    Starts at full depth, where only near-certain copies match, and shortens from there.
+    Prefixes need never be shortened beyond it.
     """
     length = LEVELS
     while length > 1 and 1 - (1 - similarity**length) ** TREES < recall:
@@ -139,7 +140,48 @@ def _sides(low: int, high: int, block: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (np.arange(len(block)),) * 2 if low == high else (np.flatnonzero(block == low), np.flatnonzero(block == high))
 
 
-def _screen(similarity: float):
+def _alike(sketches: np.ndarray, one: np.ndarray, two: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of the rows ``one`` with the rows ``two`` that have ``least`` or more values in common."""
+    for i in range(0, len(one), 64):
+        equal = (sketches[one[i : i + 64], None] == sketches[None, two]).sum(axis=2, dtype=np.uint16)
+        x, y = np.nonzero(equal >= least)
+        yield one[i + x], two[y]
+
+
+def match_prefixes(sketches: np.ndarray, tree: int, length: int, least: int, upper: np.ndarray) -> np.ndarray:
+    """For each document below one node of a tree, the first one that alike sketches connect it to.
+
+    All share the first ``length`` hashes of their paths. Matches start at whole paths. At
+    each shorter prefix, only documents outside a branch's largest class are compared with the
+    others, so that a large group of copies is not compared again. If ``upper`` is true for
+    some documents and false for others, only such pairs are compared.
+    """
+    count = len(sketches)
+    root = np.arange(count)
+    paths = np.zeros(count, np.uint64)
+    for level in range(length, LEVELS):
+        paths = (paths << np.uint64(8)) | sketches[:, tree * LEVELS + level]
+    mixed = upper.any() and not upper.all()
+    for _ in range(length, LEVELS + 1):
+        order = np.argsort(paths, kind="stable")
+        pairs = [(np.arange(count), root)]
+        for branch in np.split(order, np.flatnonzero(np.diff(paths[order])) + 1):
+            classes, sizes = np.unique(root[branch], return_counts=True)
+            if len(classes) > 1:
+                others = branch[root[branch] != classes[sizes.argmax()]]
+                if mixed:
+                    for side in (True, False):
+                        pairs += _alike(sketches, others[upper[others] == side], branch[upper[branch] != side], least)
+                else:
+                    pairs += _alike(sketches, others, branch, least)
+        root = roots(count, *map(np.concatenate, zip(*pairs)))
+        if not root.any():
+            break
+        paths >>= np.uint64(8)
+    return root
+
+
+def _screen(similarity: float, length: int):
     least = int((similarity - SLACK) * TREES * LEVELS)
 
     def screen(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,20 +189,13 @@ def _screen(similarity: float):
         for frame in whole_groups(frames, keys):
             starts = group_starts(frame, keys)
             sketches = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), -1)
-            content, block = frame["content"].to_numpy(), frame["block"].to_numpy()
-            low, high = frame["low"].to_numpy(), frame["high"].to_numpy()
-            found = []
-            for a, b in zip(starts[:-1], starts[1:]):
-                one, two = _sides(low[a], high[a], block[a:b])
-                own, pairs = sketches[a:b], []
-                for i in range(0, len(one), 64):
-                    equal = (own[one[i : i + 64], None] == own[None, two]).sum(axis=2, dtype=np.uint16)
-                    x, y = np.nonzero(equal >= least)
-                    pairs.append((one[i + x], two[y]))
-                root = roots(b - a, *map(np.concatenate, zip(*pairs))) if pairs else np.arange(b - a)
-                moved = np.flatnonzero(root != np.arange(b - a))
-                found.append((content[a:b][moved], content[a:b][root[moved]]))
-            yield pd.DataFrame({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+            content, tree = frame["content"].to_numpy(), frame["tree"].to_numpy()
+            upper = (frame["block"] > frame["low"]).to_numpy()
+            first = np.concatenate([
+                a + match_prefixes(sketches[a:b], tree[a], length, least, upper[a:b]) for a, b in zip(starts[:-1], starts[1:])
+            ])
+            moved = np.flatnonzero(first != np.arange(len(frame)))
+            yield pd.DataFrame({"a": content[moved], "b": content[first[moved]]})
 
     return screen
 
@@ -247,7 +282,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     the id and the text hash of the class's first document, by id. ``n_links`` counts the
     other rows linked to a row, copies included. A text without words is linked to nothing.
     """
-    signed = docs.select(*row_key(id_column, text), _sign(prefix_length(similarity))(F.col(text)).alias("s"))
+    length = prefix_length(similarity)
+    signed = docs.select(*row_key(id_column, text), _sign(length)(F.col(text)).alias("s"))
     rows = checkpointed(signed.select("id", "text_hash", "s.*"))
     # documents with equal n-grams are one text from here on
     texts = rows.where("size > 0").groupBy("content").agg(
@@ -256,10 +292,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     )
     texts = checkpointed(texts)
 
-    placed = texts.select("content", F.explode("nodes").alias("node"))
+    placed = texts.select("content", F.posexplode("nodes").alias("tree", "node"))
     shared = placed.groupBy("node").count().where("count > 1").select("node")
     members = placed.join(shared, "node").join(texts.select("content", "sketch", F.lit(1).alias("size")), "content")
-    candidates = in_blocks(members, "node").mapInPandas(_screen(similarity), "a long, b long")
+    candidates = in_blocks(members, "node").mapInPandas(_screen(similarity, length), "a long, b long")
     components = connect(candidates)
     components = components.union(components.select("component", "component")).distinct().toDF("content", "component")
 

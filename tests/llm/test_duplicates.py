@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reqlens.llm import span_dedup
-from reqlens.llm.near_duplicates import drop_near_duplicates, near_duplicates, ngrams, prefix_length
+from reqlens.llm.near_duplicates import LEVELS, TREES, drop_near_duplicates, match_prefixes, near_duplicates, ngrams, prefix_length, roots
 from reqlens.llm.span_dedup import remove_repeated_spans, sentences
 from reqlens.llm.weighted_sampling import fingerprint_texts, likeness
 
@@ -34,6 +35,23 @@ def test_prefixes_shorten_until_the_recall_is_met():
     assert prefix_length(0.8, 0.5) > prefix_length(0.8, 0.999) > prefix_length(0.5, 0.999)
 
 
+@pytest.mark.parametrize("sides", [1, 2])
+def test_shortened_prefixes_connect_all_alike_sketches(sides):
+    draw = np.random.default_rng(5)
+    for count in (1, 2, 7, 150):
+        # made-up sketches: variants of a few, in which up to half of the values differ
+        bases = draw.integers(0, 256, (4, TREES * LEVELS), np.uint8)
+        sketches = bases[draw.integers(0, 4, count)]
+        changed = draw.random(sketches.shape) < draw.random((count, 1)) * 0.5
+        sketches = np.where(changed, draw.integers(0, 256, sketches.shape, np.uint8), sketches)
+        upper = draw.integers(0, sides, count) == 1
+        alike = (sketches[:, None] == sketches[None]).sum(axis=2) >= 96
+        if upper.any() and not upper.all():
+            alike &= upper[:, None] != upper
+        found = match_prefixes(sketches, 3, 5, 96, upper)
+        assert (found == roots(count, *np.nonzero(alike))).all()
+
+
 def test_links_and_classes_equal_brute_force(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, size int")
