@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,10 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 
 
 def _is_around(name: str, attributes: str, in_content: bool) -> bool:
-    if name in _CONTENT or name in ("html", "body") or name in _VOID:
+    if name in _CONTENT:  # a reader comment may be an article of its own
+        names = [n for kind, *values in _ATTRIBUTE.findall(attributes) if kind.lower() == "class" for n in "".join(values).split()]
+        return any(_NAME.split(n.lower())[0] in ("comment", "comments") for n in names)
+    if name in ("html", "body") or name in _VOID:
         return False
     if name in _AROUND:
         return not (name == "header" and in_content)
@@ -72,11 +76,18 @@ def _is_around(name: str, attributes: str, in_content: bool) -> bool:
     return any(not w.isdisjoint(_MARKS) and (not in_content or w <= _MARKS | _PARTS) for w in words)
 
 
+def _all_closed(page: str, name: str) -> bool:
+    """Whether a page has an end tag for each start tag of an element."""
+    starts, ends = (len(re.findall(rf"<{end}{re.escape(name)}(?=[\s>])", page, re.I)) for end in ("", "/"))
+    return starts == ends
+
+
 def page_lines(page: str) -> list[tuple[str, bool, bool]]:
     """Each block of a page as (text, whether it may be main text, whether in its article)."""
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
     around, depth, inside, position = "", 0, 0, 0
+    all_closed = cache(partial(_all_closed, page))
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -99,8 +110,10 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
         starts_around = not ends and not around and _is_around(name, match[3], inside > 0)
         if name in _BLOCKS or starts_around or (around == name and ends and depth == 1):
             close()
-        if name in _CONTENT:
-            if not ends and not inside:
+        if name in _CONTENT and not starts_around and around != name:
+            if around and not inside:
+                if all_closed(around):
+                    continue  # a teaser in a sidebar or a reader comment
                 around = ""  # an element before the article was never closed
             inside = max(0, inside + (-1 if ends else 1))
             if ends and not inside:

@@ -188,6 +188,16 @@ def test_titles_within_an_article_are_no_marks():
     assert main_text(page) == "Search for meaning\nEarlier books.\nEnd."
 
 
+@pytest.mark.parametrize("page", [
+    "<article><p>Story.</p></article><div id='comments'><article class='comment-body'><p>Nice!</p></article></div>",
+    "<article><p>Story.</p><article class='comment'><p>Nice!</p><article><p>Indeed.</p></article></article></article>",
+    "<aside><article><p>Teaser</p></article></aside><main><article><p>Story.</p></article></main><div class='related'><article>More</article></div>",
+    "<div class='ad'>Never closed<main><div><p>Story.</p></div></main>",
+])
+def test_articles_that_are_not_the_main_text(page):
+    assert main_text(page) == "Story."
+
+
 def test_page_column(spark):
     pages = spark.createDataFrame([(p,) for p in PAGES], "html string")
     assert sorted(r[0] for r in pages.select(extract_main_text("html")).collect()) == sorted(map(main_text, PAGES))
