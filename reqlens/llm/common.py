@@ -86,6 +86,7 @@ def kept_in_process(build: Callable[..., T], *arguments) -> T:
         made = build(*arguments)
         _kept.clear()
         _kept[key] = made
+        release_memory()
     return _kept[key]
 
 

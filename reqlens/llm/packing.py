@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from reqlens.llm.common import checkpointed, free_name, text_batches
 from reqlens.llm.encoding import piece_encoder, read_spec
 
+BATCH_BYTES = 1 << 20  # of text, split into words at a time
+
 
 @dataclass
 class Plan:
@@ -131,7 +133,7 @@ def encode_words(text: Column | str, tokenizer_path: str) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = piece_encoder(spec, words_only=True)
-        return pa.array([ids for batch in text_batches(texts) for ids in encoder.encode(batch)], pa.binary())
+        return pa.array([ids for batch in text_batches(texts, BATCH_BYTES) for ids in encoder.encode(batch)], pa.binary())
 
     return encode(text)
 
