@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -55,21 +56,36 @@ def word_hashes(words: list[str] | list[bytes]) -> np.ndarray:
     return np.array([_known_words[w] for w in words], np.uint64)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read from there.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder: the one that ``spark.checkpoint.dir`` names.
 
-    The folder is the one that ``spark.checkpoint.dir`` names. A session without one may
-    only run on a single machine, where a temporary folder serves.
+    A session without one may only run on a single machine, where a temporary folder serves.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        shared = spark.conf.get("spark.checkpoint.dir", None)
         if shared is None and not context.master.split("[")[0] == "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="reqlens-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read from there."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder as Parquet, for large tables of numbers.
+
+    It takes a fraction of a checkpoint's space, and readers get only the columns they use.
+    """
+    path = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _kept: dict[tuple, object] = {}
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import checkpointed, text_batches
+from reqlens.llm.common import stored, text_batches
 
 DEPTH = 2  # words in the longest context
 MIN_COUNT = 5  # occurrences of a context, and of a context with its next word
@@ -174,7 +174,7 @@ def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[DataFra
         bases = runs.select(F.col("run").alias("shorter"), F.col("p").alias("base"))
         pairs = count_runs(training, text, filters).join(totals, "context").join(bases, "shorter")
         pairs = pairs.withColumn("p", (F.col("count") + PRIOR * F.col("base")) / (F.col("total") + PRIOR))
-        runs = checkpointed(pairs.withColumn("run", run_hash("context", "shorter")))
+        runs = stored(pairs.withColumn("run", run_hash("context", "shorter")))
         contexts = runs.groupBy("context").agg(
             F.max("total").alias("total"),
             (F.max("total") - F.sum("count")).alias("others"),
@@ -190,7 +190,7 @@ def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[DataFra
         kept = F.col("saved") >= MIN_GAIN
         if needed is not None:  # what leads to a kept context is kept
             contexts, kept = contexts.join(needed, "context", "left"), kept | F.col("needed").isNotNull()
-        contexts = checkpointed(contexts.where(kept).select("context", F.log10("rest").alias("rest"), F.col("total").alias("seen")))
+        contexts = stored(contexts.where(kept).select("context", F.log10("rest").alias("rest"), F.col("total").alias("seen")))
         listed = runs.join(contexts, "context").select("run", "count", (F.log10(F.col("p") / F.col("base")) - F.col("rest")).alias("gain"))
         parts += [contexts.select(F.col("context").alias("run"), F.col("seen").alias("count"), F.col("rest").alias("gain")), listed]
         if length:
@@ -201,7 +201,7 @@ def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[DataFra
 
 @contextmanager
 def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step as it ends; later steps read checkpoints."""
+    """Have Spark drop the shuffle files of each step as it ends; later steps read stored tables."""
     before = spark.conf.get(DROP_SHUFFLES, None)
     spark.conf.set(DROP_SHUFFLES, "true")
     try:
@@ -226,7 +226,7 @@ class Model:
 
 def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
     """All runs as ``run``, ``count``, ``words`` and ``gain``, and what executors get of them."""
-    words = checkpointed(count_words(training, text))
+    words = stored(count_words(training, text))
     tokens, distinct, once = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count(F.when(F.col("count") == 1, 1))
     ).first()
@@ -235,7 +235,7 @@ def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
     tree, filters = grow_tree(training, text, words.select(F.col("word").alias("run"), "count", (F.col("count") * F.lit(share)).alias("p")))
     single = words.select(F.col("word").alias("run"), "count", F.lit(0.0).alias("gain"), F.col("count").alias("words"))
     runs = single.union(tree.select("run", "count", "gain", F.lit(0).cast("long")))
-    runs = checkpointed(runs.groupBy("run").agg(*[f(c).alias(c) for f, c in ((F.max, "count"), (F.max, "words"), (F.sum, "gain"))]))
+    runs = stored(runs.groupBy("run").agg(*[f(c).alias(c) for f, c in ((F.max, "count"), (F.max, "words"), (F.sum, "gain"))]))
     # the most frequent runs are found by classes of counts, without sorting all
     grade = F.floor(8 * F.log2("count"))
     grades = runs.groupBy(grade.alias("grade")).agg(F.count("*").alias("size")).orderBy(F.desc("grade")).collect()
@@ -261,7 +261,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
         runs, model = fit_model(training, text)
     odds = (1 - model.new) / model.new / max(1, model.tokens)
     scorer = _scorer(docs.sparkSession.sparkContext.broadcast(model))
-    scored = checkpointed(docs.withColumn("_scored", scorer(F.col(text))).drop(text)).withColumn("_row", F.monotonically_increasing_id())
+    scored = stored(docs.withColumn("_scored", scorer(F.col(text))).drop(text).withColumn("_row", F.monotonically_increasing_id()))
     # runs outside the frequent ones have few occurrences each, so no key of this join is hot
     rare = scored.select("_row", F.explode("_scored.rare").alias("run")).join(runs, "run")
     is_word = F.col("words") > 0
