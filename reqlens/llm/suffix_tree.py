@@ -230,7 +230,8 @@ def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
     tokens, distinct, once = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count(F.when(F.col("count") == 1, 1))
     ).first()
-    new = (once + 1) / (tokens + 2)  # below 1, also if every word occurs once
+    # below 1, also if every word occurs once; without training texts all words are new
+    new = min((once + 1) / (tokens + 1), 1 - 1 / (tokens + 2)) if tokens else 1.0
     share = (1 - new) / max(1, tokens)
     tree, filters = grow_tree(training, text, words.select(F.col("word").alias("run"), "count", (F.col("count") * F.lit(share)).alias("p")))
     single = words.select(F.col("word").alias("run"), "count", F.lit(0.0).alias("gain"), F.col("count").alias("words"))
