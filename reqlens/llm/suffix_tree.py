@@ -1,6 +1,6 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
-The tree holds contexts of different lengths: runs of words after which the next word is
+The tree holds contexts of any length: runs of words after which the next word is
 distributed otherwise than after the next shorter run. Each word of a text is scored in the
 longest context that the tree has for what stands before it. Words outside the training
 texts share one probability, that of meeting a new word.
@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from reqlens.llm.common import stored, text_batches
 
-DEPTH = 2  # words in the longest context
-MIN_COUNT = 5  # occurrences of a context, and of a context with its next word
-MIN_GAIN = 10.0  # nats that a context saves over the next shorter one, on the words behind it
+MIN_COUNT = 5  # occurrences of a context with its next word
+MIN_GAIN = 5.0  # nats by which a next word's count must diverge from what the shorter context gives
 PRIOR = 5.0  # weight of the shorter context's distribution, in words
 FREQUENT_RUNS = 1_000_000  # that every executor gets; rarer ones are joined
 FILTER_SLOTS = 1 << 21  # of 64 bits, in a filter of runs
@@ -104,16 +103,14 @@ def longer_runs(hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray, filters:
     starts = np.cumsum(sizes + 1) - sizes - 1
     inner = np.ones(len(ids), bool)
     inner[starts] = False  # what ends here has nothing before it in its text
-    runs, known = hashes[ids], _passes(filters[0], hashes)[ids]
-    for length in range(1, len(filters) + 1):
+    runs, places = hashes[ids], np.arange(len(ids))
+    for bits in filters:
+        known = np.zeros(len(ids), bool)
+        known[places[_passes(bits, runs[places])]] = True
         places = np.flatnonzero(known[1:] & known[:-1] & inner[1:]) + 1
         context, shorter = runs[places - 1], runs[places]
         yield places, context, shorter
-        if length < len(filters):
-            found = run_hashes(context, shorter)
-            kept = _passes(filters[length], found)
-            runs, known = np.zeros(len(ids), np.uint64), np.zeros(len(ids), bool)
-            runs[places[kept]], known[places[kept]] = found[kept], True
+        runs[places] = run_hashes(context, shorter)
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
@@ -157,46 +154,38 @@ def count_runs(docs: DataFrame, text: str, filters: list[np.ndarray]) -> DataFra
     return found.groupBy("context", "shorter").agg(F.count("*").alias("count")).where(F.col("count") >= MIN_COUNT)
 
 
-def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[DataFrame, list[np.ndarray]]:
-    """The tree's runs with ``count`` and ``gain``, and filters of frequent runs by length.
+def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[list[DataFrame], list[np.ndarray]]:
+    """The tree's runs with ``count`` and ``gain``, in tables by length, and filters of runs by length.
 
-    ``words`` are single words as ``run`` with ``count`` and probability ``p``. Over the runs
-    in a text, ``gain`` adds up to what contexts add to its log10 probability. A run can have
-    two rows: as a context, and as a context with its next word.
+    ``words`` are single words as ``run`` with ``count`` and probability ``p``. A context lists
+    the next words that diverge: their counts are not those that the next shorter context
+    would give. Listed runs are in turn the contexts of the next length, until nothing
+    diverges any more. Over the runs in a text, ``gain`` adds up to what contexts add to its
+    log10 probability. A run can have two rows: as a context, and as a context with its next word.
     """
     run_hash = F.arrow_udf(_run_hash, "long")
-    levels, filters = [], []
     runs = words.where(F.col("count") >= MIN_COUNT)
-    for _ in range(DEPTH):
-        filters.append(run_filter(runs))
+    tree, filters = [], [run_filter(runs)]
+    while True:
         # a word follows each run but one that ends a text, which is no context
         totals = runs.select(F.col("run").alias("context"), F.col("count").alias("total"))
         bases = runs.select(F.col("run").alias("shorter"), F.col("p").alias("base"))
         pairs = count_runs(training, text, filters).join(totals, "context").join(bases, "shorter")
         pairs = pairs.withColumn("p", (F.col("count") + PRIOR * F.col("base")) / (F.col("total") + PRIOR))
-        runs = stored(pairs.withColumn("run", run_hash("context", "shorter")))
-        contexts = runs.groupBy("context").agg(
-            F.max("total").alias("total"),
-            (F.max("total") - F.sum("count")).alias("others"),
-            F.greatest(1 - F.sum("base"), F.lit(1e-9)).alias("free"),
-            F.sum(F.col("count") * F.log(F.col("p") / F.col("base"))).alias("saved"),
-        )
+        saved = F.col("count") * F.log(F.col("p") / F.col("base")) - F.col("total") * (F.col("p") - F.col("base"))
+        runs = stored(pairs.where(saved >= MIN_GAIN).withColumn("run", run_hash("context", "shorter")))
+        if runs.isEmpty():
+            return tree, filters
+        filters.append(run_filter(runs))
+        others = F.max("total") - F.sum("count")
+        free = F.greatest(1 - F.sum("base"), F.lit(1e-9))
         # factor on the shorter context's probability, for words that are not listed
-        contexts = contexts.withColumn("rest", (F.col("others") / F.col("free") + PRIOR) / (F.col("total") + PRIOR))
-        levels.append((runs, contexts.withColumn("saved", F.col("saved") + F.col("others") * F.log("rest"))))
-    parts, needed = [], None
-    for length in reversed(range(DEPTH)):
-        runs, contexts = levels[length]
-        kept = F.col("saved") >= MIN_GAIN
-        if needed is not None:  # what leads to a kept context is kept
-            contexts, kept = contexts.join(needed, "context", "left"), kept | F.col("needed").isNotNull()
-        contexts = stored(contexts.where(kept).select("context", F.log10("rest").alias("rest"), F.col("total").alias("seen")))
-        listed = runs.join(contexts, "context").select("run", "count", (F.log10(F.col("p") / F.col("base")) - F.col("rest")).alias("gain"))
-        parts += [contexts.select(F.col("context").alias("run"), F.col("seen").alias("count"), F.col("rest").alias("gain")), listed]
-        if length:
-            ends = levels[length - 1][0].select(F.col("run").alias("context"), "shorter").join(contexts, "context", "left_semi")
-            needed = ends.select(F.col("shorter").alias("context"), F.lit(True).alias("needed")).distinct()
-    return reduce(DataFrame.union, parts), filters
+        rest = F.log10((others / free + PRIOR) / (F.max("total") + PRIOR))
+        contexts = runs.groupBy("context").agg(F.max("total").alias("seen"), rest.alias("rest"))
+        tree += [
+            contexts.select(F.col("context").alias("run"), F.col("seen").alias("count"), F.col("rest").alias("gain")),
+            runs.join(contexts, "context").select("run", "count", (F.log10(F.col("p") / F.col("base")) - F.col("rest")).alias("gain")),
+        ]
 
 
 @contextmanager
@@ -217,8 +206,7 @@ class Model:
     runs: np.ndarray
     words: np.ndarray  # count of a single word; 0 for longer runs
     gains: np.ndarray
-    filters: list[np.ndarray]  # of frequent runs, by length
-    longer: np.ndarray  # filter of the tree's runs of two words and more
+    filters: list[np.ndarray]  # of single words and of the tree's longer runs, by length
     tokens: int
     distinct: int
     new: float  # probability that a token is a new word
@@ -235,7 +223,7 @@ def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
     share = (1 - new) / max(1, tokens)
     tree, filters = grow_tree(training, text, words.select(F.col("word").alias("run"), "count", (F.col("count") * F.lit(share)).alias("p")))
     single = words.select(F.col("word").alias("run"), "count", F.lit(0.0).alias("gain"), F.col("count").alias("words"))
-    runs = single.union(tree.select("run", "count", "gain", F.lit(0).cast("long")))
+    runs = reduce(DataFrame.union, [part.withColumn("words", F.lit(0).cast("long")) for part in tree], single)
     runs = stored(runs.groupBy("run").agg(*[f(c).alias(c) for f, c in ((F.max, "count"), (F.max, "words"), (F.sum, "gain"))]))
     # the most frequent runs are found by classes of counts, without sorting all
     grade = F.floor(8 * F.log2("count"))
@@ -244,8 +232,7 @@ def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
     frequent = runs.where(grade >= fitting[-1] if fitting else F.lit(False)).select("run", "words", "gain").toArrow()
     hashes, counts, gains = (frequent[c].to_numpy() for c in ("run", "words", "gain"))
     order = np.argsort(hashes)
-    longer = run_filter(runs.where("words = 0"))
-    return runs, Model(hashes[order], counts[order], gains[order], filters, longer, tokens, distinct, new)
+    return runs, Model(hashes[order], counts[order], gains[order], filters, tokens, distinct, new)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -310,9 +297,9 @@ def _score_batch(model: Model, texts: list[str | None]) -> list[pa.Array]:
     scores = total(owners, root[tokens])
     rare = ~known[tokens]
     listed, listed_in = [hashes[tokens[rare]]], [owners[rare]]
-    for places, context, shorter in longer_runs(hashes, ids, sizes, model.filters):
+    for (places, context, shorter), listed_runs in zip(longer_runs(hashes, ids, sizes, model.filters[:-1]), model.filters[1:]):
         runs = run_hashes(context, shorter)
-        stored = _passes(model.longer, runs)
+        stored = _passes(listed_runs, runs)
         runs, owner = runs[stored], text_of[places[stored]]
         place = _find(model.runs, runs.view(np.int64))
         scores += total(owner[place >= 0], model.gains[place[place >= 0]])

@@ -94,46 +94,42 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
 
 
 def expected_scores(texts, training):
-    """log10 probabilities by the tree's definition, with dictionaries."""
+    """log10 probabilities by the tree's definition, with dictionaries, and the longest context's length."""
     sequence = lambda t: ["\n", *(t or "").lower().split(), "\n"]
-    runs = Counter()
-    for t in map(sequence, training):
-        runs.update(tuple(t[i : i + n]) for n in (1, 2, 3) for i in range(n == 1, len(t) - n + 1))
-    tokens = sum(c for r, c in runs.items() if len(r) == 1)
-    new = (sum(c == 1 for r, c in runs.items() if len(r) == 1) + 1) / (tokens + 1)
-    after = {}
-    for run, count in runs.items():
-        if len(run) > 1 and count >= suffix_tree.MIN_COUNT:
-            after.setdefault(run[:-1], {})[run[-1]] = count
+    training = [sequence(t) for t in training]
+    counts = Counter((w,) for t in training for w in t[1:])
+    words, tokens = dict(counts), counts.total()
+    new = (sum(c == 1 for c in words.values()) + 1) / (tokens + 1)
+    share = lambda word: (1 - new) * words[word,] / tokens if (word,) in words else new
+    listed = {r: share(*r) for r, c in words.items() if c >= suffix_tree.MIN_COUNT}
+    after, rest, length = {}, {}, 1
+    while listed:
+        length += 1
+        longer, found = Counter(tuple(t[i : i + length]) for t in training for i in range(len(t) - length + 1)), {}
+        for run, count in longer.items():
+            if count >= suffix_tree.MIN_COUNT and run[:-1] in listed and run[1:] in listed:
+                total, base = counts[run[:-1]], listed[run[1:]]
+                p = (count + suffix_tree.PRIOR * base) / (total + suffix_tree.PRIOR)
+                if count * math.log(p / base) - total * (p - base) >= suffix_tree.MIN_GAIN:
+                    found[run] = p
+                    after.setdefault(run[:-1], {})[run[-1]] = p, base
+        for context in {r[:-1] for r in found}:
+            ps, bases = zip(*after[context].values())
+            rest[context] = (1 - sum(ps)) / (1 - sum(bases))
+        counts, listed = longer, found
 
     def probability(context, word):
+        while context and context not in after:
+            context = context[1:]
         if not context:
-            return (1 - new) * runs[word,] / tokens if runs[word,] else new
-        shorter = probability(context[1:], word)
-        if context not in after:
-            return shorter
-        listed, total = after[context], runs[context]
-        if word in listed:
-            return (listed[word] + suffix_tree.PRIOR * shorter) / (total + suffix_tree.PRIOR)
-        return shorter * rest(context)
-
-    def rest(context):
-        listed, total = after[context], runs[context]
-        free = max(1e-9, 1 - sum(probability(context[1:], w) for w in listed))
-        return ((total - sum(listed.values())) / free + suffix_tree.PRIOR) / (total + suffix_tree.PRIOR)
-
-    kept = set()
-    for c, listed in after.items():
-        saved = sum(n * math.log(probability(c, w) / probability(c[1:], w)) for w, n in listed.items())
-        if saved + (runs[c] - sum(listed.values())) * math.log(rest(c)) >= suffix_tree.MIN_GAIN:
-            kept |= {c[i:] for i in range(len(c))}
+            return share(word)
+        return after[context][word][0] if word in after[context] else rest[context] * probability(context[1:], word)
+
     scores = {}
     for text in texts:
         t = sequence(text)
-        contexts = [[c for c in (tuple(t[max(0, i - 2) : i]), (t[i - 1],)) if c in kept] for i in range(1, len(t))]
-        scores[text] = sum(math.log10(probability(c[0] if c else (), w)) for c, w in zip(contexts, t[1:]))
-    assert {len(c) for c in kept} == {1, 2}
-    return scores
+        scores[text] = sum(math.log10(probability(tuple(t[max(0, i - length) : i]), t[i])) for i in range(1, len(t)))
+    return scores, max(map(len, after))
 
 
 @pytest.mark.parametrize("frequent", [3, 500, suffix_tree.FREQUENT_RUNS])
@@ -141,11 +137,12 @@ def test_likelihoods_by_definition(spark, monkeypatch, frequent):
     monkeypatch.setattr(suffix_tree, "FREQUENT_RUNS", frequent)
     docs = read_table(spark, data_dir("sf0.001"), "documents").where("text is not null and text = regexp_replace(text, '[^ -~]', ' ')")
     docs = docs.select("text", F.col("text").alias("name"), (F.col("doc_id") % 4 > 0).alias("known"))
-    # made-up phrases in which two words before tell more than one
-    phrases = ["", *["alpha beta gamma", "delta beta epsilon"] * 40]
+    # made-up phrases in which three words before tell more than two
+    phrases = ["", *["alpha beta gamma one", *["delta beta gamma two"] * 5, *["beta epsilon", "zeta gamma three"] * 15] * 40]
     docs = docs.union(spark.createDataFrame([(p, p, True) for p in phrases], "text string, name string, known boolean"))
     rows = docs.collect()
-    expected = expected_scores([r.name for r in rows], [r.name for r in rows if r.known])
+    expected, longest = expected_scores([r.name for r in rows], [r.name for r in rows if r.known])
+    assert longest >= 3
     found = score_texts(docs, docs.where("known")).collect()
     assert len(found) == len(rows) > 20
     assert {r.name: r.score for r in found} == pytest.approx(expected, abs=1e-6)
