@@ -31,7 +31,7 @@ MIN_COUNT = 5  # occurrences of a context with its next word
 MIN_GAIN = 5.0  # nats by which a next word's count must diverge from what the shorter context gives
 PRIOR = 5.0  # weight of the shorter context's distribution, in words
 FREQUENT_RUNS = 1_000_000  # that every executor gets; rarer ones are joined
-FILTER_SLOTS = 1 << 21  # of 64 bits, in a filter of runs
+FILTER_LEVELS = 21  # halvings of the largest filter of runs, whose slots have 64 bits each
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 END = b"\n"  # a token behind the last word; no word holds it
@@ -81,18 +81,20 @@ def _run_hash(context: pa.Array, shorter: pa.Array) -> pa.Array:
 def run_filter(runs: DataFrame) -> np.ndarray:
     """Bits that are set for every ``run``, and by chance for some others.
 
-    Its size is fixed. When most bits are set it spares less work, but no run is lost.
+    There is a slot of 64 bits for each run, up to a fixed size. When most bits of the largest
+    filter are set it spares less work, but no run is lost.
     """
-    bit = f"shiftleft(1L, int(shiftrightunsigned(run, {FILTER_SLOTS.bit_length() - 1}) & 63))"
-    found = runs.groupBy(F.expr(f"int(run & {FILTER_SLOTS - 1})").alias("slot")).agg(F.expr(f"bit_or({bit})").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_SLOTS, np.int64)
+    levels = min(FILTER_LEVELS, runs.count().bit_length())
+    bit = f"shiftleft(1L, int(shiftrightunsigned(run, {levels}) & 63))"
+    found = runs.groupBy(F.expr(f"int(run & {(1 << levels) - 1})").alias("slot")).agg(F.expr(f"bit_or({bit})").alias("bits")).toArrow()
+    bits = np.zeros(1 << levels, np.int64)
     bits[found["slot"].to_numpy()] = found["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
 def _passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    shift = (runs >> np.uint64(FILTER_SLOTS.bit_length() - 1)) & np.uint64(63)
-    return (bits[(runs & np.uint64(FILTER_SLOTS - 1)).astype(np.int64)] >> shift) & np.uint64(1) == 1
+    shift = (runs >> np.uint64(len(bits).bit_length() - 1)) & np.uint64(63)
+    return (bits[(runs & np.uint64(len(bits) - 1)).astype(np.int64)] >> shift) & np.uint64(1) == 1
 
 
 def longer_runs(hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
