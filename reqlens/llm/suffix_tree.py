@@ -21,6 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from reqlens.llm.common import stored, text_batches
 MIN_COUNT = 5  # occurrences of a context with its next word
 MIN_GAIN = 5.0  # nats by which a next word's count must diverge from what the shorter context gives
 PRIOR = 5.0  # weight of the shorter context's distribution, in words
-FREQUENT_RUNS = 1_000_000  # that every executor gets; rarer ones are joined
+FREQUENT_RUNS = 100_000  # that every executor gets; rarer ones are joined
+STRETCH_WORDS = 3  # from runs of this length on, only stretches of texts that hold them are read
 FILTER_LEVELS = 21  # halvings of the largest filter of runs, whose slots have 64 bits each
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -139,23 +141,61 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.col(text)).mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_runs(docs: DataFrame, text: str, filters: list[np.ndarray]) -> DataFrame:
+def _sequences(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Texts as ``_numbered`` gives them, or stretches of token hashes in the same form."""
+    if pa.types.is_list(column.type):
+        hashes = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        yield hashes, np.arange(len(hashes)), pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64) - 1
+    else:
+        for texts in text_batches(column):
+            yield _numbered(texts)
+
+
+def count_runs(tokens: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """How often runs one word longer than the last filter's occur: ``context``, ``shorter``, ``count``.
 
-    These are hashes of the run without its last and without its first word.
+    These are hashes of the run without its last and without its first word. ``tokens`` has
+    one column, of texts or of stretches.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    shared = tokens.sparkSession.sparkContext.broadcast(filters)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_batches(batch.column(0)):
-                *_, (_, context, shorter) = longer_runs(*_numbered(texts), shared.value)
+            for sequences in _sequences(batch.column(0)):
+                *_, (_, context, shorter) = longer_runs(*sequences, shared.value)
                 yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(shorter.view(np.int64))], ["context", "shorter"])
 
-    found = docs.select(F.col(text)).mapInArrow(runs, "context long, shorter long")
+    found = tokens.mapInArrow(runs, "context long, shorter long")
     return found.groupBy("context", "shorter").agg(F.count("*").alias("count")).where(F.col("count") >= MIN_COUNT)
 
 
+def cut_stretches(hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray, filters: list[np.ndarray]) -> pa.ListArray:
+    """Hashes of the tokens in each stretch of runs one word longer than the last filter's.
+
+    Each such run lies in one stretch, and so does every longer run made of them.
+    """
+    *_, (places, _, _) = longer_runs(hashes, ids, sizes, filters)
+    breaks = np.flatnonzero(np.diff(places) != 1) + 1
+    first = places[np.append(0, breaks)] - len(filters) if len(places) else places
+    last = places[np.append(breaks, len(places)) - 1] if len(places) else places
+    lengths = last - first + 1
+    offsets = np.append(0, lengths.cumsum())
+    tokens = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], lengths)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[ids[tokens]].view(np.int64)))
+
+
+def find_stretches(tokens: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """The stretches of all texts that can hold runs longer than the last filter's."""
+    shared = tokens.sparkSession.sparkContext.broadcast(filters)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sequences in _sequences(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([cut_stretches(*sequences, shared.value)], ["tokens"])
+
+    return tokens.mapInArrow(find, "tokens array<long>")
+
+
 def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[list[DataFrame], list[np.ndarray]]:
     """The tree's runs with ``count`` and ``gain``, in tables by length, and filters of runs by length.
 
@@ -167,12 +207,14 @@ def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[list[Da
     """
     run_hash = F.arrow_udf(_run_hash, "long")
     runs = words.where(F.col("count") >= MIN_COUNT)
-    tree, filters = [], [run_filter(runs)]
+    tree, filters, tokens = [], [run_filter(runs)], training.select(F.col(text))
     while True:
+        if len(filters) == STRETCH_WORDS:
+            tokens = stored(find_stretches(tokens, filters))
         # a word follows each run but one that ends a text, which is no context
         totals = runs.select(F.col("run").alias("context"), F.col("count").alias("total"))
         bases = runs.select(F.col("run").alias("shorter"), F.col("p").alias("base"))
-        pairs = count_runs(training, text, filters).join(totals, "context").join(bases, "shorter")
+        pairs = count_runs(tokens, filters).join(totals, "context").join(bases, "shorter")
         pairs = pairs.withColumn("p", (F.col("count") + PRIOR * F.col("base")) / (F.col("total") + PRIOR))
         saved = F.col("count") * F.log(F.col("p") / F.col("base")) - F.col("total") * (F.col("p") - F.col("base"))
         runs = stored(pairs.where(saved >= MIN_GAIN).withColumn("run", run_hash("context", "shorter")))
