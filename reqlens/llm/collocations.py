@@ -14,7 +14,8 @@ which goes through the texts once, so that memory stays bounded whatever the cor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,7 +29,7 @@ from reqlens.llm.common import checkpointed, text_batches, word_hashes
 SHARD = 500_000  # phrases in one trie
 NO_LANGUAGE = "und"
 BATCH_BYTES = 1 << 20  # of text whose words are in memory at once
-TRIES = 64  # places tried for the children of a state before they go to the end
+TRIES = 64  # places tried for the children of a state before places are passed for good
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs across these
 BLANKS = b" \t"
@@ -69,47 +70,86 @@ class Trie:
     ids: np.ndarray | None = None  # of the phrase that ends in a state
 
 
-def build_trie(phrases: list[tuple[str, int]]) -> Trie:
-    """A trie of phrases of equally many words, given with their ids."""
+def build_trie(phrases: Iterable[tuple[str, int]]) -> Trie:
+    """A trie of phrases of equally many words, given with their ids.
+
+    Phrases are held as numbers in arrays, so that memory stays near that of the trie.
+    """
     trie = Trie()
-    spelled = [[trie.words.setdefault(w, len(trie.words) + 1) for w in p.encode().split(b" ")] for p, _ in phrases]
-    base, check, ids = {}, {0: -1}, {}
+    spelled, phrase_ids = array("i"), array("q")
+    for phrase, phrase_id in phrases:
+        spelled.extend([trie.words.setdefault(w, len(trie.words) + 1) for w in phrase.encode().split(b" ")])
+        phrase_ids.append(phrase_id)
+    codes = np.array(spelled).reshape(len(phrase_ids), -1)
+    order = np.lexsort(codes.T[::-1])
+    codes = codes[order]
+    states = np.zeros(len(codes), np.int32)  # of each phrase's first words
+    differs = np.append(True, np.zeros(len(codes) - 1, bool))
     taken = bytearray(b"\1")
-    nodes = {(): 0}
-    for depth in range(len(spelled[0])):
-        children: dict[tuple, set[int]] = {}
-        for codes in spelled:
-            children.setdefault(tuple(codes[:depth]), set()).add(codes[depth])
-        for parent, following in sorted(children.items(), key=lambda c: -len(c[1])):
-            codes = sorted(following)
-            state = nodes[parent]
-            base[state] = offset = _free_offset(taken, codes)
-            taken.extend(bytes(max(0, offset + codes[-1] + 1 - len(taken))))
-            for code in codes:
-                taken[offset + code] = 1
-                check[offset + code] = state
-                nodes[*parent, code] = offset + code
-    for codes, (_, phrase_id) in zip(spelled, phrases):
-        ids[nodes[tuple(codes)]] = phrase_id
+    levels = []
+    for column in codes.T:
+        differs[1:] |= column[1:] != column[:-1]
+        children = np.flatnonzero(differs)
+        parents, letters = states[children], column[children]
+        offsets = _place_children(taken, parents, letters)
+        levels.append((parents, offsets, offsets + letters))
+        states = (offsets + letters)[np.cumsum(differs) - 1]
     size = len(taken) + len(trie.words)  # no word leads past the end
-    trie.base, trie.check, trie.ids = np.full(size, -1), np.full(size, -1), np.zeros(size, np.int64)
-    for array, values in ((trie.base, base), (trie.check, check), (trie.ids, ids)):
-        array[list(values)] = list(values.values())
+    trie.base, trie.check, trie.ids = np.full(size, -1, np.int32), np.full(size, -1, np.int32), np.zeros(size, np.int64)
+    for parents, offsets, slots in levels:
+        trie.base[parents] = offsets
+        trie.check[slots] = parents
+    trie.ids[states] = np.array(phrase_ids)[order]
     return trie
 
 
-def _free_offset(taken: bytearray, codes: list[int]) -> int:
-    """An offset at which the slots of all ``codes`` are free; slots past the end are."""
-    slot = codes[0]
-    for _ in range(TRIES):
-        slot = taken.find(0, slot)
-        if slot < 0:
-            break
-        offset = slot - codes[0]
-        if not any(taken[offset + c] for c in codes if offset + c < len(taken)):
-            return offset
-        slot += 1
-    return max(len(taken) - codes[0], 0)
+def _place_children(taken: bytearray, parents: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """The offset of each child's parent; children of one parent are neighbours, in ascending order."""
+    starts = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
+    sizes = np.diff(np.append(starts, len(parents)))
+    offsets = np.empty(len(starts), np.int32)
+    several = np.flatnonzero(sizes > 1)
+    passed = largest = 0
+    for family in several[np.argsort(-sizes[several], kind="stable")].tolist():
+        codes = letters[starts[family] : starts[family] + sizes[family]].tolist()
+        if 4 * len(codes) <= largest or not largest:  # gaps too narrow for larger families may hold these
+            passed, largest = 0, len(codes)
+        offset, passed = _free_offset(taken, codes, passed)
+        offsets[family] = offset
+        taken.extend(bytes(max(0, offset + codes[-1] + 1 - len(taken))))
+        for code in codes:
+            taken[offset + code] = 1
+    # an only child fits any free slot; its parent's offset may be negative
+    alone = np.flatnonzero(sizes == 1)
+    free = np.flatnonzero(np.frombuffer(bytes(taken), np.uint8) == 0)[: len(alone)]
+    slots = np.append(free, np.arange(len(alone) - len(free)) + len(taken))
+    taken.extend(bytes(len(alone) - len(free)))
+    np.frombuffer(taken, np.uint8)[slots] = 1
+    offsets[alone] = slots - letters[starts[alone]]
+    return np.repeat(offsets, sizes)
+
+
+def _free_offset(taken: bytearray, codes: list[int], passed: int) -> tuple[int, int]:
+    """An offset from ``passed`` on at which the slots of all ``codes`` are free, and where to look next time.
+
+    Slots past the end are free. Crowded places are passed for good, so that the search stays
+    short, but never for the end at once: families of rare words would leave it all but empty.
+    """
+    first, rest = codes[0], codes[1:]
+    size, tries = len(taken), 0
+    slot = taken.find(0, first + passed)
+    while slot >= 0:
+        offset = slot - first
+        for code in rest:
+            if offset + code < size and taken[offset + code]:
+                break
+        else:
+            return offset, passed
+        tries += 1
+        if tries % TRIES == 0:
+            passed = offset
+        slot = taken.find(0, slot + 1)
+    return max(size - first, passed), passed
 
 
 def phrase_states(trie: Trie, words: Words, length: int) -> np.ndarray:

@@ -81,3 +81,11 @@ def test_trie_finds_its_phrases_only():
     for i in range(len(spoken) - 1):
         phrase = f"{spoken[i]} {spoken[i + 1]}"
         assert (phrases[trie.ids[states[i]]] == phrase) if states[i] >= 0 else phrase not in phrases
+
+
+def test_trie_stays_near_the_size_of_its_phrases():
+    rng = random.Random(2)
+    phrases = sorted({" ".join(f"w{int(rng.paretovariate(0.5)) % 20_000}" for _ in range(3)) for _ in range(20_000)})
+    trie = C.build_trie([(p, i) for i, p in enumerate(phrases)])
+    prefixes = {p.rsplit(" ", k)[0] for p in phrases for k in range(3)}
+    assert len(trie.check) < 2 * (len(prefixes) + len(trie.words))
