@@ -17,14 +17,17 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import checkpointed, text_batches, word_hashes
+from reqlens.llm.common import shuffles_dropped, stored, text_batches, word_hashes
 
 SHARD = 500_000  # phrases in one trie
 NO_LANGUAGE = "und"
@@ -190,7 +193,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
     for batch in batches:
         languages = batch.column(0)
         for language in languages.unique().to_pylist():
-            texts = batch.column(1).filter(pa.compute.equal(languages, language))
+            texts = batch.column(1).filter(pc.equal(languages, language))
             for some in text_batches(texts, BATCH_BYTES):
                 yield language, split_words([t for t in some if t])
 
@@ -201,31 +204,50 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words in _by_language(batches):
             counts = np.bincount(words.numbers, minlength=len(words.distinct)).tolist()
-            hashes = word_hashes(words.distinct).view(np.int64) if words.distinct else []
             yield pa.RecordBatch.from_arrays([
                 pa.array([language] * (len(counts) + 1), pa.string()),
                 pa.array([*words.distinct, None], pa.binary()).cast(pa.string()),
-                pa.array([*hashes, None], pa.int64()),
                 pa.array([*counts, sum(counts)], pa.int64()),
-            ], ["language", "phrase", "hash", "a"])
+            ], ["language", "phrase", "a"])
 
-    counted = texts.mapInArrow(count, "language string, phrase string, hash long, a long")
-    return counted.groupBy("language", "phrase", "hash").agg(F.sum("a").alias("a"))
+    counted = texts.mapInArrow(count, "language string, phrase string, a long")
+    return counted.groupBy("language", "phrase").agg(F.sum("a").alias("a"))
 
 
-def _counted(texts: DataFrame, tries: dict[str, Trie], length: int, complete: bool) -> DataFrame:
-    """Counts of the candidates that the texts hold, as ``first`` (phrase id) and ``next`` (hash of a word)."""
-    shared = texts.sparkSession.sparkContext.broadcast(tries)
+def _hashes(words: pa.Array) -> pa.Array:
+    return pa.array(word_hashes(words.to_pylist()).view(np.int64))
+
+
+def build_tries(phrases: DataFrame) -> dict[str, Trie]:
+    """A trie for each language of ``language``, ``phrase`` and ``id``."""
+    rows = phrases.select("language", "phrase", "id").toArrow()
+
+    def listed(language: str) -> Iterator[tuple[str, int]]:
+        for batch in rows.filter(pc.equal(rows["language"], language)).to_batches(10_000):
+            yield from zip(batch["phrase"].to_pylist(), batch["id"].to_pylist())
+
+    return {language: build_trie(listed(language)) for language in rows["language"].unique().to_pylist()}
+
+
+def _counted(texts: DataFrame, shared: Broadcast, length: int, complete: bool) -> DataFrame:
+    """Counts of the candidates that the texts hold, as ``first`` (phrase id) and ``next`` (place of a word's hash).
+
+    ``shared`` holds the tries and the ascending hashes of all frequent words. Places take
+    less room in a shuffle than hashes do.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tries, frequent = shared.value
         for language, words in _by_language(batches):
-            if language in shared.value and words.distinct:
-                ids, word, counts = longer_phrases(shared.value[language], words, length, complete)
+            if language in tries and words.distinct:
+                ids, word, counts = longer_phrases(tries[language], words, length, complete)
                 hashes = word_hashes(words.distinct).view(np.int64)
+                places = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1).astype(np.int32)
+                known = (frequent[places] == hashes)[word]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(hashes[word]), pa.array(counts)], ["first", "next", "a"])
+                    [pa.array(ids[known]), pa.array(places[word[known]]), pa.array(counts[known])], ["first", "next", "a"])
 
-    return texts.mapInArrow(count, "first long, next long, a long")
+    return texts.mapInArrow(count, "first long, next int, a long").groupBy("first", "next").agg(F.sum("a").alias("a"))
 
 
 def frequent_phrases(
@@ -234,38 +256,39 @@ def frequent_phrases(
     """For each number of words the phrases found ``min_count`` times or more, and each language's words in all.
 
     The columns are ``language``, ``phrase``, ``id`` (a number) and ``a``, its count.
-    Words are compared by 64-bit hashes where a phrase meets its next word.
+    Words are compared by 64-bit hashes where a phrase meets its next word. The driver holds
+    one shard of phrases at a time, and 8 bytes for each frequent word.
     """
     texts = df.select(
         F.coalesce(F.col(language_column).cast("string"), F.lit(NO_LANGUAGE)).alias("language"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
-    identity = F.monotonically_increasing_id().alias("id")  # small numbers take little room in a shuffle
+    context = df.sparkSession.sparkContext
+    identity = F.monotonically_increasing_id()  # small numbers take little room in a shuffle
     counts = _word_counts(texts)
-    counts = checkpointed(counts.where((F.col("a") >= min_count) | F.col("phrase").isNull()))
+    counts = stored(counts.where((F.col("a") >= min_count) | F.col("phrase").isNull()))
     totals = counts.where("phrase is null").select("language", F.col("a").alias("n"))
-    words = checkpointed(counts.where(F.col("phrase").isNotNull() & (F.col("a") >= min_count)).select("*", identity))
-    levels = [words.drop("hash")]
-    next_word = words.select("language", F.col("hash").alias("next"), F.col("phrase").alias("word"))
+    words = stored(counts.where(F.col("phrase").isNotNull() & (F.col("a") >= min_count)).select("*", identity.alias("id")))
+    levels = [words]
+    next_word = stored(words.select("language", F.arrow_udf(_hashes, "long")("phrase").alias("hash"), F.col("phrase").alias("word")))
+    frequent = np.sort(next_word.select("hash").distinct().toArrow()["hash"].to_numpy())
+    places = df.sparkSession.createDataFrame(pa.table({"next": np.arange(len(frequent), dtype=np.int32), "hash": frequent}))
     for length in range(1, max_words):
         known = levels[-1]
         shards = -(-known.count() // SHARD)
         found = []
         for shard in range(shards):
-            rows = known.where(F.pmod("id", F.lit(shards)) == shard).toPandas()
-            tries = {language: build_trie(list(zip(group["phrase"], group["id"])))
-                     for language, group in rows.groupby("language")}
-            found.append(_counted(texts, tries, length, shards == 1))
+            shared = context.broadcast((build_tries(known.where(F.pmod("id", F.lit(shards)) == shard)), frequent))
+            # a phrase is in one shard, so its candidates are counted in full
+            total = _counted(texts, shared, length, shards == 1).where(F.col("a") >= min_count)
+            firsts = known.select("language", F.col("phrase").alias("start"), F.col("id").alias("first"))
+            longer = total.join(firsts, "first").join(places, "next").join(next_word, ["language", "hash"]).select(
+                "language", F.concat_ws(" ", "start", "word").alias("phrase"), "a")
+            found.append(stored(longer.select("*", (identity * shards + shard).alias("id"))))
+            shared.destroy()
         if not found:
             break
-        total = found[0]
-        for more in found[1:]:
-            total = total.unionAll(more)
-        total = total.groupBy("first", "next").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
-        firsts = known.select("language", F.col("phrase").alias("start"), F.col("id").alias("first"))
-        longer = total.join(firsts, "first").join(next_word, ["language", "next"]).select(
-            "language", F.concat_ws(" ", "start", "word").alias("phrase"), "a")
-        levels.append(checkpointed(longer.select("language", "phrase", "a", identity)))
+        levels.append(reduce(DataFrame.unionAll, found))
     return levels, totals
 
 
@@ -300,7 +323,8 @@ def collocations(
     language is ``und``, a null text is empty, and repeated rows count each time. Ranks run
     from 1 by score, count and phrase.
     """
-    levels, totals = frequent_phrases(df, text_column, language_column, min_count, max_words)
+    with shuffles_dropped(df.sparkSession):
+        levels, totals = frequent_phrases(df, text_column, language_column, min_count, max_words)
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.unionByName(level)

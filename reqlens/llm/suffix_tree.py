@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -23,10 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import stored, text_batches
+from reqlens.llm.common import shuffles_dropped, stored, text_batches
 
 MIN_COUNT = 5  # occurrences of a context with its next word
 MIN_GAIN = 5.0  # nats by which a next word's count must diverge from what the shorter context gives
@@ -34,7 +33,6 @@ PRIOR = 5.0  # weight of the shorter context's distribution, in words
 FREQUENT_RUNS = 1_000_000  # that every executor gets; rarer ones are joined
 STRETCH_WORDS = 3  # from runs of this length on, only stretches of texts that hold them are read
 FILTER_LEVELS = 21  # halvings of the largest filter of runs, whose slots have 64 bits each
-DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 END = b"\n"  # a token behind the last word; no word holds it
 
@@ -232,17 +230,6 @@ def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[list[Da
         ]
 
 
-@contextmanager
-def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step as it ends; later steps read stored tables."""
-    before = spark.conf.get(DROP_SHUFFLES, None)
-    spark.conf.set(DROP_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(DROP_SHUFFLES) if before is None else spark.conf.set(DROP_SHUFFLES, before)
-
-
 @dataclass
 class Model:
     """The most frequent runs by ascending hash, and what all runs have in common."""
