@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -128,6 +131,30 @@ def test_equal_fingerprints_do_not_make_runs_equal(spark, monkeypatch):
     found = {tuple(r) for r in repair.copied_runs(requests, runs).collect()}
     assert found == {("a", "c"), ("d", "b")}
 
+def test_runs_are_compared_in_one_shuffle_of_their_requests(spark, monkeypatch):
+    from reqlens.plans import repair
+
+    plans = io.StringIO()
+
+    def written_once(df, write=repair.written_once):
+        with contextlib.redirect_stdout(plans):
+            df.explain()
+        return write(df)
+
+    monkeypatch.setattr(repair, "written_once", written_once)
+    rows = [(i, "ip", f"/{i % 3}", 200, TIME, 1, None, None, f"run{i // 3}") for i in range(9)]
+    requests = spark.createDataFrame(rows, "id long, ip string, endpoint string, status int, timestamp timestamp_ntz, "
+                                     "execution_time int, rows_scanned int, joins_count int, etl_run_id string")
+    runs = spark.createDataFrame([("run1", TIME)], "run_id string, load_time timestamp_ntz")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {tuple(r) for r in repair.copied_runs(requests, runs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {("run0", "run1"), ("run2", "run1")}
+    assert len(re.findall(r"Exchange hashpartitioning\(.*endpoint", plans.getvalue())) == 1
+
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_imported_store_keeps_all_rules(spark, scratch_dir, folder):
