@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import checkpointed, free_name, text_batches
+from reqlens.llm.common import checkpointed, free_name, text_slices
 from reqlens.llm.encoding import piece_encoder, read_spec
 
-BATCH_BYTES = 1 << 20  # of text, split into words at a time
+BATCH_BYTES = 16 << 20  # of text, whose distinct words are encoded once
 
 
 @dataclass
@@ -133,7 +133,7 @@ def encode_words(text: Column | str, tokenizer_path: str) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = piece_encoder(spec, words_only=True)
-        return pa.array([ids for batch in text_batches(texts, BATCH_BYTES) for ids in encoder.encode(batch)], pa.binary())
+        return pa.concat_arrays([encoder.words.encode(part) for part in text_slices(texts, BATCH_BYTES)] or [pa.array([], pa.binary())])
 
     return encode(text)
 

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +46,19 @@ def test_pieces_encode_like_whole_texts(libraries, name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_words_of_letters_are_encoded_together(libraries, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("aeiourstn\xe9\xf1", k=8)) + draw.choice(["", ",", "%%"]) for _ in range(300)) for _ in range(4)]
+    # letters that the tokenizer takes apart join the marks behind them
+    texts += ["\u0130. \ufb2a, \u0958! \u0130stanbul.", "\u0436\u0443\u043a, \u0416\u0423\u041a. \u6587. \u0130", None]
+    encoder = PieceEncoder(read_spec(tokenizer_file(WORDS)), words_only=True).words
+    alone, single = [], encoder.single
+    monkeypatch.setattr(encoder, "single", lambda words: alone.extend(words) or single(words))
+    expected = [e.ids for e in libraries[WORDS].encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()] == expected
+    assert len(alone) < 20
+
+
 def test_chunks_join_exactly_and_are_shared(libraries):
     texts = TEXTS + longer_texts()
     assert all("".join(chunks(t)) == t for t in texts)
