@@ -22,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import shuffles_dropped, stored, text_batches
+from reqlens.llm.common import release_memory, shuffles_dropped, stored, text_batches
 
 MIN_COUNT = 5  # occurrences of a context with its next word
 MIN_GAIN = 5.0  # nats by which a next word's count must diverge from what the shorter context gives
@@ -78,9 +79,11 @@ def _run_hash(context: pa.Array, shorter: pa.Array) -> pa.Array:
     return pa.array(run_hashes(context, shorter).view(np.int64))
 
 
-def run_filter(runs: DataFrame) -> np.ndarray:
+def run_filter(runs: DataFrame) -> Broadcast:
     """Bits that are set for every ``run``, and by chance for some others.
 
+    Executors get them once, for all steps that use them; the driver keeps no copy in Python.
+
     There is a slot of 64 bits for each run, up to a fixed size. When most bits of the largest
     filter are set it spares less work, but no run is lost.
     """
@@ -89,7 +92,10 @@ def run_filter(runs: DataFrame) -> np.ndarray:
     found = runs.groupBy(F.expr(f"int(run & {(1 << levels) - 1})").alias("slot")).agg(F.expr(f"bit_or({bit})").alias("bits")).toArrow()
     bits = np.zeros(1 << levels, np.int64)
     bits[found["slot"].to_numpy()] = found["bits"].to_numpy()
-    return bits.view(np.uint64)
+    shared = runs.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+    del found, bits
+    release_memory()
+    return shared
 
 
 def _passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -149,18 +155,17 @@ def _sequences(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
             yield _numbered(texts)
 
 
-def count_runs(tokens: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+def count_runs(tokens: DataFrame, filters: list[Broadcast]) -> DataFrame:
     """How often runs one word longer than the last filter's occur: ``context``, ``shorter``, ``count``.
 
     These are hashes of the run without its last and without its first word. ``tokens`` has
     one column, of texts or of stretches.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast(filters)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sequences in _sequences(batch.column(0)):
-                *_, (_, context, shorter) = longer_runs(*sequences, shared.value)
+                *_, (_, context, shorter) = longer_runs(*sequences, [f.value for f in filters])
                 yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(shorter.view(np.int64))], ["context", "shorter"])
 
     found = tokens.mapInArrow(runs, "context long, shorter long")
@@ -182,19 +187,18 @@ def cut_stretches(hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray, filter
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[ids[tokens]].view(np.int64)))
 
 
-def find_stretches(tokens: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+def find_stretches(tokens: DataFrame, filters: list[Broadcast]) -> DataFrame:
     """The stretches of all texts that can hold runs longer than the last filter's."""
-    shared = tokens.sparkSession.sparkContext.broadcast(filters)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sequences in _sequences(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([cut_stretches(*sequences, shared.value)], ["tokens"])
+                yield pa.RecordBatch.from_arrays([cut_stretches(*sequences, [f.value for f in filters])], ["tokens"])
 
     return tokens.mapInArrow(find, "tokens array<long>")
 
 
-def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[list[DataFrame], list[np.ndarray]]:
+def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[list[DataFrame], list[Broadcast]]:
     """The tree's runs with ``count`` and ``gain``, in tables by length, and filters of runs by length.
 
     ``words`` are single words as ``run`` with ``count`` and probability ``p``. A context lists
@@ -237,14 +241,16 @@ class Model:
     runs: np.ndarray
     words: np.ndarray  # count of a single word; 0 for longer runs
     gains: np.ndarray
-    filters: list[np.ndarray]  # of single words and of the tree's longer runs, by length
     tokens: int
     distinct: int
     new: float  # probability that a token is a new word
 
 
-def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
-    """All runs as ``run``, ``count``, ``words`` and ``gain``, and what executors get of them."""
+def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model, list[Broadcast]]:
+    """All runs as ``run``, ``count``, ``words`` and ``gain``, and what executors get of them.
+
+    The last are filters, of single words and of the tree's longer runs, by length.
+    """
     words = stored(count_words(training, text))
     tokens, distinct, once = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count(F.when(F.col("count") == 1, 1))
@@ -263,7 +269,7 @@ def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model]:
     frequent = runs.where(grade >= fitting[-1] if fitting else F.lit(False)).select("run", "words", "gain").toArrow()
     hashes, counts, gains = (frequent[c].to_numpy() for c in ("run", "words", "gain"))
     order = np.argsort(hashes)
-    return runs, Model(hashes[order], counts[order], gains[order], filters, tokens, distinct, new)
+    return runs, Model(hashes[order], counts[order], gains[order], tokens, distinct, new), filters
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -277,10 +283,15 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     have no column of these names.
     """
     with shuffles_dropped(docs.sparkSession):
-        runs, model = fit_model(training, text)
-    odds = (1 - model.new) / model.new / max(1, model.tokens)
-    scorer = _scorer(docs.sparkSession.sparkContext.broadcast(model))
+        runs, model, filters = fit_model(training, text)
+    odds, train_tokens = (1 - model.new) / model.new / max(1, model.tokens), model.tokens
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    del model
+    release_memory()
+    scorer = _scorer(shared, filters)
     scored = stored(docs.withColumn("_scored", scorer(F.col(text))).drop(text).withColumn("_row", F.monotonically_increasing_id()))
+    for done in (shared, *filters):
+        done.destroy()
     # runs outside the frequent ones have few occurrences each, so no key of this join is hot
     rare = scored.select("_row", F.explode("_scored.rare").alias("run")).join(runs, "run")
     is_word = F.col("words") > 0
@@ -294,18 +305,19 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
         *[F.col(f"`{c}`") for c in docs.columns if c != text],
         F.col("_scored.tokens").alias("n_tokens"),
         (F.col("_scored.known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("_scored.base") + F.coalesce("_base", nothing)).alias("base_score"),
         (F.col("_scored.score") + F.coalesce("_gain", nothing)).alias("score"),
     )
 
 
-def _scorer(shared):
+def _scorer(shared: Broadcast, filters: list[Broadcast]):
     """Scores texts as if runs outside the frequent ones were new, and lists those runs."""
 
     @F.arrow_udf("tokens long, known long, base double, score double, rare array<long>")
     def score(columns: pa.Array) -> pa.Array:
-        parts = [_score_batch(shared.value, texts) for texts in text_batches(columns)]
+        bits = [f.value for f in filters]
+        parts = [_score_batch(shared.value, bits, texts) for texts in text_batches(columns)]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
         fields = [pa.concat_arrays(part) for part in zip(*parts)] if parts else [pa.array([], k) for k in kinds]
         return pa.StructArray.from_arrays(fields, ["tokens", "known", "base", "score", "rare"])
@@ -313,7 +325,7 @@ def _scorer(shared):
     return score
 
 
-def _score_batch(model: Model, texts: list[str | None]) -> list[pa.Array]:
+def _score_batch(model: Model, filters: list[np.ndarray], texts: list[str | None]) -> list[pa.Array]:
     hashes, ids, sizes = _numbered(texts)
     text_of = np.repeat(np.arange(len(texts)), sizes + 1)
     inner = np.append(False, text_of[1:] == text_of[:-1])  # all but the ends before texts
@@ -328,7 +340,7 @@ def _score_batch(model: Model, texts: list[str | None]) -> list[pa.Array]:
     scores = total(owners, root[tokens])
     rare = ~known[tokens]
     listed, listed_in = [hashes[tokens[rare]]], [owners[rare]]
-    for (places, context, shorter), listed_runs in zip(longer_runs(hashes, ids, sizes, model.filters[:-1]), model.filters[1:]):
+    for (places, context, shorter), listed_runs in zip(longer_runs(hashes, ids, sizes, filters[:-1]), filters[1:]):
         runs = run_hashes(context, shorter)
         stored = _passes(listed_runs, runs)
         runs, owner = runs[stored], text_of[places[stored]]

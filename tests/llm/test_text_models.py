@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from reqlens.llm import jobs, suffix_tree
@@ -148,6 +150,22 @@ def test_likelihoods_by_definition(spark, monkeypatch, frequent):
     assert {r.name: r.score for r in found} == pytest.approx(expected, abs=1e-6)
 
 
+def test_executors_get_each_filter_of_runs_once(spark, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+
+    def arrays(value):
+        if isinstance(value, np.ndarray):
+            return [value]
+        return [a for v in (value if isinstance(value, list) else getattr(value, "__dict__", {}).values()) for a in arrays(v)]
+
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.extend(arrays(value)) or broadcast(self, value))
+    # made-up phrases with contexts of two words
+    phrases = ["alpha beta gamma one", *["delta beta gamma two"] * 5, *["beta epsilon", "zeta gamma three"] * 15] * 40
+    docs = spark.createDataFrame([(p,) for p in phrases], "text string")
+    assert score_texts(docs, docs).count() == len(phrases)
+    assert len(sent) == len({id(a) for a in sent}) > 4
+
+
 # made-up pages
 PAGES = {
     "<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy!</div>"
