@@ -19,6 +19,7 @@ from functools import reduce
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -26,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reqlens.llm.common import release_memory, shuffles_dropped, stored, text_batches
+from reqlens.llm.common import release_memory, shuffles_dropped, stored, text_batches, text_slices
 
 MIN_COUNT = 5  # occurrences of a context with its next word
 MIN_GAIN = 5.0  # nats by which a next word's count must diverge from what the shorter context gives
@@ -43,28 +44,25 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _numbered(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct tokens, each token as a number in them, and each text's number of tokens.
+def numbered_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of distinct tokens, each token as a number in them, and each text's number of tokens.
 
-    An end, number 0, stands before each text too and is not counted.
+    The tokens are those of ``tokens_of``, found for all texts at once. An end, number 0,
+    stands before each text too and is not counted.
     """
-    numbers: dict[bytes, int] = {END: 0}
-    sizes, ids = [], []
-    for text in texts:
-        tokens = tokens_of(text)
-        sizes.append(len(tokens))
-        ids.append(0)
-        ids += [numbers.setdefault(t, len(numbers)) for t in tokens]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(t) for t in numbers), np.uint64, len(numbers))
-    return hashes, np.array(ids, np.int64), np.array(sizes, np.int64)
-
-
-def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Places of ``values`` in an ascending array, -1 where they are missing."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    place = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[place] == values, place, -1)
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    coded = words.dictionary_encode()
+    real = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0  # white space at an edge leaves an empty word
+    stops = np.append(0, pc.list_value_length(split).to_numpy(zero_copy_only=False).cumsum())
+    sizes = np.diff(np.append(0, real.cumsum())[stops]) + 1
+    ids = np.zeros(sizes.sum() + len(sizes), np.int64)
+    # two ends stand between the words of one text and the next
+    places = np.arange(len(ids) - 2 * len(sizes)) + np.repeat(2 * np.arange(len(sizes)) + 1, sizes - 1)
+    ids[places] = coded.indices.to_numpy()[real] + 1
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, (END, *distinct)), np.uint64, len(distinct) + 1)
+    return hashes, ids, sizes
 
 
 def run_hashes(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -146,13 +144,12 @@ def count_words(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _sequences(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Texts as ``_numbered`` gives them, or stretches of token hashes in the same form."""
+    """Texts as ``numbered_tokens`` gives them, or stretches of token hashes in the same form."""
     if pa.types.is_list(column.type):
         hashes = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
         yield hashes, np.arange(len(hashes)), pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64) - 1
     else:
-        for texts in text_batches(column):
-            yield _numbered(texts)
+        yield from map(numbered_tokens, text_slices(column))
 
 
 def count_runs(tokens: DataFrame, filters: list[Broadcast]) -> DataFrame:
@@ -236,9 +233,9 @@ def grow_tree(training: DataFrame, text: str, words: DataFrame) -> tuple[list[Da
 
 @dataclass
 class Model:
-    """The most frequent runs by ascending hash, and what all runs have in common."""
+    """The most frequent runs, and what all runs have in common."""
 
-    runs: np.ndarray
+    runs: pd.Index  # their hashes; it finds many at once
     words: np.ndarray  # count of a single word; 0 for longer runs
     gains: np.ndarray
     tokens: int
@@ -268,8 +265,7 @@ def fit_model(training: DataFrame, text: str) -> tuple[DataFrame, Model, list[Br
     fitting = [g.grade for g, size in zip(grades, accumulate(g.size for g in grades)) if size <= FREQUENT_RUNS]
     frequent = runs.where(grade >= fitting[-1] if fitting else F.lit(False)).select("run", "words", "gain").toArrow()
     hashes, counts, gains = (frequent[c].to_numpy() for c in ("run", "words", "gain"))
-    order = np.argsort(hashes)
-    return runs, Model(hashes[order], counts[order], gains[order], tokens, distinct, new), filters
+    return runs, Model(pd.Index(hashes), counts, gains, tokens, distinct, new), filters
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -317,7 +313,7 @@ def _scorer(shared: Broadcast, filters: list[Broadcast]):
     @F.arrow_udf("tokens long, known long, base double, score double, rare array<long>")
     def score(columns: pa.Array) -> pa.Array:
         bits = [f.value for f in filters]
-        parts = [_score_batch(shared.value, bits, texts) for texts in text_batches(columns)]
+        parts = [_score_batch(shared.value, bits, texts) for texts in text_slices(columns)]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
         fields = [pa.concat_arrays(part) for part in zip(*parts)] if parts else [pa.array([], k) for k in kinds]
         return pa.StructArray.from_arrays(fields, ["tokens", "known", "base", "score", "rare"])
@@ -325,11 +321,11 @@ def _scorer(shared: Broadcast, filters: list[Broadcast]):
     return score
 
 
-def _score_batch(model: Model, filters: list[np.ndarray], texts: list[str | None]) -> list[pa.Array]:
-    hashes, ids, sizes = _numbered(texts)
+def _score_batch(model: Model, filters: list[np.ndarray], texts: pa.Array) -> list[pa.Array]:
+    hashes, ids, sizes = numbered_tokens(texts)
     text_of = np.repeat(np.arange(len(texts)), sizes + 1)
     inner = np.append(False, text_of[1:] == text_of[:-1])  # all but the ends before texts
-    place = _find(model.runs, hashes.view(np.int64))
+    place = model.runs.get_indexer(hashes.view(np.int64))
     known = place >= 0
     counts = np.where(known, model.words[place] if len(model.runs) else 0, 0)
     root = np.log10(np.where(known, (1 - model.new) * counts / max(1, model.tokens), model.new))
@@ -344,7 +340,7 @@ def _score_batch(model: Model, filters: list[np.ndarray], texts: list[str | None
         runs = run_hashes(context, shorter)
         stored = _passes(listed_runs, runs)
         runs, owner = runs[stored], text_of[places[stored]]
-        place = _find(model.runs, runs.view(np.int64))
+        place = model.runs.get_indexer(runs.view(np.int64))
         scores += total(owner[place >= 0], model.gains[place[place >= 0]])
         listed.append(runs[place < 0])
         listed_in.append(owner[place < 0])

@@ -6,7 +6,9 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
@@ -150,6 +152,18 @@ def test_likelihoods_by_definition(spark, monkeypatch, frequent):
     assert {r.name: r.score for r in found} == pytest.approx(expected, abs=1e-6)
 
 
+def test_tokens_of_many_texts_at_once():
+    # made-up texts of every ASCII character and some white space and letters beyond ASCII
+    letters = [*map(chr, range(128)), *" \t\n" * 12, *"\x85\xa0\u2003ÀİKß"]
+    random = np.random.default_rng(5)
+    texts = [None, "", " ", "\n", "a", " a", "A ", *("".join(random.choice(letters, n)) for n in random.integers(0, 60, 500))]
+    hashes, ids, sizes = suffix_tree.numbered_tokens(pa.array(["cut off", *texts])[1:])
+    expected = [suffix_tree.tokens_of(t) for t in texts]
+    assert sizes.tolist() == [len(tokens) for tokens in expected]
+    tokens = [t for of_text in expected for t in (suffix_tree.END, *of_text)]
+    assert hashes[ids].tolist() == [xxhash.xxh64_intdigest(t) for t in tokens]
+
+
 def test_executors_get_each_filter_of_runs_once(spark, monkeypatch):
     sent, broadcast = [], SparkContext.broadcast
 
